@@ -37,7 +37,7 @@ DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 # Upper bound on the number of (zone, cell) rows before the grid is made coarser.
 DEFAULT_MAX_CELLS = 4_000_000
 # Grid cells per median zone extent.
-DEFAULT_CELLS_PER_ZONE = 16
+DEFAULT_CELLS_PER_ZONE = 8
 
 _KEY = "_zone"
 
@@ -72,7 +72,7 @@ def build_zone_index(zones: DataFrame, key: str = "ZCTA5CE10", geometry: str = "
                      broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> ZoneIndex:
     """Build the cell index of a zone layer.
 
-    The cell size defaults to about a sixteenth of the median zone extent, doubled
+    The cell size defaults to about an eighth of the median zone extent, doubled
     until the layer has at most ``max_cells`` (zone, cell) rows. Two small
     aggregations over the layer fix the grid and measure the index; the index
     is broadcast only when its measured size is under ``broadcast_limit``.
@@ -86,53 +86,27 @@ def build_zone_index(zones: DataFrame, key: str = "ZCTA5CE10", geometry: str = "
         F.min("minx").alias("minx"), F.max("maxx").alias("maxx"),
         F.min("miny").alias("miny"), F.max("maxy").alias("maxy"),
     )
-    ladder = [1e-7 * (2 ** k) for k in range(48)]
+    w = F.col("maxx") - F.col("minx")
+    h = F.col("maxy") - F.col("miny")
     stats = boxes.agg(
-        F.percentile_approx(F.greatest(F.col("maxx") - F.col("minx"),
-                                       F.col("maxy") - F.col("miny")), 0.5).alias("median"),
+        F.percentile_approx(F.greatest(w, h), 0.5).alias("median"),
         F.min("minx"), F.min("miny"), F.max("maxx"), F.max("maxy"),
-        *[F.sum((_cell(F.col("maxx"), c) - _cell(F.col("minx"), c) + 1)
-                * (_cell(F.col("maxy"), c) - _cell(F.col("miny"), c) + 1)).alias(f"c{k}")
-          for k, c in enumerate(ladder)],
+        F.sum(w * h).alias("area"), F.sum(w + h).alias("perimeter"), F.count("*").alias("zones"),
     ).first()
     bbox = None if stats[1] is None else (stats[1], stats[2], stats[3], stats[4])
     if cell_size is None:
         median = stats[0] or 0.0
-        wanted = median / DEFAULT_CELLS_PER_ZONE if median > 0 else 1e-3
-        cell_size = next((c for k, c in enumerate(ladder)
-                          if c >= wanted and (stats[5 + k] or 0) <= max_cells), ladder[-1])
-    s = float(cell_size)
-
-    zone_cells = boxes.select(
-        _KEY,
-        F.explode(F.sequence(_cell(F.col("minx"), s), _cell(F.col("maxx"), s))).alias("cx"),
-        F.sequence(_cell(F.col("miny"), s), _cell(F.col("maxy"), s)).alias("cys"),
-    ).select(_KEY, "cx", F.explode("cys").alias("cy"))
+        cell_size = median / DEFAULT_CELLS_PER_ZONE if median > 0 else 1e-3
+        area, perimeter, count = stats[5] or 0.0, stats[6] or 0.0, stats[7] or 0
 
-    edge_rows = edges.select(
-        _KEY, "e",
-        _cell(F.col("minx"), s).alias("ex0"), _cell(F.col("maxx"), s).alias("ex1"),
-        F.explode(F.sequence(_cell(F.col("miny"), s), _cell(F.col("maxy"), s))).alias("cy"),
-    )
+        def most_cells(c: float) -> float:
+            # Upper bound of the bounding-box cells over all zones for cell side c.
+            return area / (c * c) + 2 * perimeter / c + 4 * count
 
-    banded = zone_cells.join(edge_rows, [_KEY, "cy"]).groupBy(_KEY, "cx", "cy").agg(
-        F.count_if((F.col("ex0") <= F.col("cx")) & (F.col("cx") <= F.col("ex1"))).alias("local"),
-        F.collect_list(F.when(F.col("ex1") >= F.col("cx"), F.col("e"))).alias("right"),
-        F.collect_list(F.when(F.col("ex0") <= F.col("cx"), F.col("e"))).alias("left"),
-    )
-    centre_x = (F.col("cx").cast("double") + 0.5) * F.lit(s)
-    centre_y = (F.col("cy").cast("double") + 0.5) * F.lit(s)
-    full = F.col("local") == 0
-    use_left = F.size("left") < F.size("right")
-    cells = (banded
-             .where(~full | (ray_crossings(F.col("right"), centre_x, centre_y) % 2 == 1))
-             .select(
-                 _KEY, "cx", "cy", full.alias("full"),
-                 (~full & use_left).alias("leftward"),
-                 F.when(full, F.array().cast(f"array<{EDGE_TYPE}>"))
-                  .when(use_left, F.col("left")).otherwise(F.col("right")).alias("edges"),
-             )
-             .persist(StorageLevel.MEMORY_AND_DISK))
+        while most_cells(cell_size) > max_cells:
+            cell_size *= 2
+    s = float(cell_size)
+    cells = _cell_index(edges, s).persist(StorageLevel.MEMORY_AND_DISK)
     measured = cells.agg(F.count("*"), F.sum(F.size("edges"))).first()
     rows, entries = int(measured[0] or 0), int(measured[1] or 0)
     est_bytes = rows * 64 + entries * 48
@@ -140,6 +114,66 @@ def build_zone_index(zones: DataFrame, key: str = "ZCTA5CE10", geometry: str = "
                      cell_rows=rows, edge_entries=entries)
 
 
+def _cell_index(edges: DataFrame, s: float) -> DataFrame:
+    """(zone, cell) rows: full cells, and boundary cells with their ray edges.
+
+    * Boundary cells are the cells each edge's box overlaps.
+    * A boundary cell lists the edges of its row band on the ray's side,
+      except edges that span the whole band and lie wholly on that side: a
+      ray from any point of the cell crosses those, so only their count's
+      parity is kept.
+    * Full cells are found per zone and row from the sorted crossings of the
+      row's centre line: cells whose centre lies between the 1st and 2nd,
+      3rd and 4th ... crossing are inside, unless they are boundary cells.
+    """
+    e = edges.select(
+        _KEY, "e", "minx", "maxx", "miny", "maxy",
+        _cell(F.col("minx"), s).alias("ex0"), _cell(F.col("maxx"), s).alias("ex1"),
+        _cell(F.col("miny"), s).alias("ey0"), _cell(F.col("maxy"), s).alias("ey1"),
+    )
+    band = e.withColumn("cy", F.explode(F.sequence("ey0", "ey1")))
+    boundary = (band.select(_KEY, "cy", F.explode(F.sequence("ex0", "ex1")).alias("cx"))
+                .distinct())
+
+    spans = (F.col("ey0") < F.col("cy")) & (F.col("cy") < F.col("ey1"))
+    right_always = spans & (F.col("ex0") > F.col("cx"))
+    left_always = spans & (F.col("ex1") < F.col("cx"))
+    border = boundary.join(band.drop("minx", "maxx", "miny", "maxy"), [_KEY, "cy"]).groupBy(
+        _KEY, "cx", "cy").agg(
+        F.count_if(right_always).alias("right_const"),
+        F.collect_list(F.when((F.col("ex1") >= F.col("cx")) & ~right_always, F.col("e"))).alias("right"),
+        F.count_if(left_always).alias("left_const"),
+        F.collect_list(F.when((F.col("ex0") <= F.col("cx")) & ~left_always, F.col("e"))).alias("left"),
+    )
+    use_left = F.size("left") < F.size("right")
+    border = border.select(
+        _KEY, "cx", "cy", F.lit(False).alias("full"), use_left.alias("leftward"),
+        F.when(use_left, F.col("left_const") % 2 == 1)
+         .otherwise(F.col("right_const") % 2 == 1).alias("odd"),
+        F.when(use_left, F.col("left")).otherwise(F.col("right")).alias("edges"),
+    )
+
+    centre = (F.col("cy").cast("double") + 0.5) * F.lit(s)
+    ax, ay, bx, by = (F.col("e")[k] for k in ("ax", "ay", "bx", "by"))
+    crossing = ax + (centre - ay) * (bx - ax) / (by - ay)
+    xs = (band.where((ay > centre) != (by > centre))
+          .groupBy(_KEY, "cy").agg(F.array_sort(F.collect_list(crossing)).alias("xs")))
+    spans_inside = xs.where(F.size("xs") >= 2).select(
+        _KEY, "cy",
+        F.explode(F.transform(F.sequence(F.lit(0), F.floor(F.size("xs") / 2).cast("int") - 1),
+                              lambda i: F.struct(F.col("xs")[2 * i].alias("a"),
+                                                 F.col("xs")[2 * i + 1].alias("b")))).alias("iv"),
+    )
+    first = F.ceil(F.col("iv.a") / F.lit(s) - 0.5).cast("long")
+    last = F.floor(F.col("iv.b") / F.lit(s) - 0.5).cast("long")
+    inside = spans_inside.where(first <= last).select(
+        _KEY, "cy", F.explode(F.sequence(first, last)).alias("cx"))
+    full = inside.join(boundary, [_KEY, "cx", "cy"], "left_anti").select(
+        _KEY, "cx", "cy", F.lit(True).alias("full"), F.lit(False).alias("leftward"),
+        F.lit(False).alias("odd"), F.array().cast(f"array<{EDGE_TYPE}>").alias("edges"))
+    return border.unionByName(full)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all task slots when the scan yields fewer partitions.
 
@@ -173,8 +207,9 @@ def join_points(points: DataFrame, index: ZoneIndex, x: str = "x", y: str = "y",
     cells = index.cells.withColumnsRenamed({"cx": "_cx", "cy": "_cy"})
     if index.broadcast:
         cells = F.broadcast(cells)
+    crossings = ray_crossings(F.col("edges"), px, py, F.col("leftward"))
     hit = F.col("full") | on_any_edge(F.col("edges"), px, py) | (
-        ray_crossings(F.col("edges"), px, py, F.col("leftward")) % 2 == 1)
+        (crossings % 2 == 1) != F.col("odd"))
     joined = located.join(cells, ["_cx", "_cy"]).where(hit)
     return joined.select(*[F.col(c) for c in points.columns], F.col(_KEY).alias(zone_col))
 
