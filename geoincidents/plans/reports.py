@@ -315,3 +315,29 @@ def prepared_view_sql(spark: SparkSession, data_dir: str, start: str = "2018-03-
     view = with_event_time(prepared_rows(spark, data_dir))
     return query_views(spark, {"prepared": view}, PREPARED_VIEW_QUERY,
                        {"start": dt.date.fromisoformat(start), "end": dt.date.fromisoformat(end)})
+
+
+# ------------------------------------------------------------------ samples
+
+SAMPLE_SEED = 12345
+SAMPLE_SHARE = 0.01
+
+
+def stratified_incident_sample(spark: SparkSession, data_dir: str, share: float = SAMPLE_SHARE,
+                               seed: int = SAMPLE_SEED) -> DataFrame:
+    """A seeded Bernoulli sample of prepared rows, the same share in every category.
+
+    Each prepared row is kept when a seeded hash of its source position (file
+    and row index) and zone falls under ``share``: independent per row,
+    repeatable on a rerun, and unaffected by partitioning. Every category is
+    sampled at the same rate, so the sample is stratified by construction
+    without listing categories on the driver.
+    """
+    from geoincidents.plans.prepare import prepare
+
+    raw = tables.crime_reports(spark, data_dir).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    rows = prepare(raw, tables.zone_boundaries(spark, data_dir), keep=["_file", "_row"])
+    scale = 1 << 40
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_file", "_row", "ZIPCode"), F.lit(scale))
+    return rows.where(draw < F.lit(int(share * scale))).select("ID", "PrimaryType", "ZIPCode")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from geoincidents.sources.incidents import RAW_COLUMNS, typed_columns
 
-# One CSV field after the start of the line or a comma: quoted (doubled quotes inside) or plain.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# One CSV field after a comma (the line gets a leading comma): quoted, with doubled quotes inside, or plain.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
 EXPECTED_FIELDS = len(RAW_COLUMNS)
 
 
@@ -32,7 +32,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``field_count`` for lines that are not headers or blank.
     """
     line = F.col("line")
-    raw_fields = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     fields = F.transform(
         raw_fields,
         lambda f: F.when(f.startswith('"'),
