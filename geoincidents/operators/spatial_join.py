@@ -181,6 +181,8 @@ def spread(df: DataFrame) -> DataFrame:
     geometry tests would then run in one task. Large inputs already have more
     partitions than slots and are left alone, so they pay no extra shuffle.
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
