@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from geoincidents.functions.casts import is_finite, lenient_double
 from geoincidents.functions.timeparse import format_report_time, parse_report_time
 from geoincidents.operators.filters import bbox, day_range, instant_range
+from geoincidents.plans.sql_common import sql_time
 from geoincidents.sources import tables
 from geoincidents.sources.incidents import type_incidents
 
@@ -105,3 +106,26 @@ def year_column_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return (rows.where(F.col("t").isNotNull()
                        & ~F.col("Year").eqNullSafe(F.format_string("%04d", event_year)))
             .select("ID", "Date", "Year", event_year.alias("event_year")))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+# Report time parsing with the strict 12-hour form.
+INCIDENT_TIME_PARSE_SQL = f"""
+SELECT id AS ID, occurred_at AS Date, {sql_time('occurred_at')} AS event_time,
+       CAST({sql_time('occurred_at')} AS DATE) AS event_day,
+       strftime({sql_time('occurred_at')}, '%m/%d/%Y %I:%M:%S %p') AS event_text
+FROM crime_reports
+"""
+
+# Rows with an event day in July 2019, both ends in full.
+DAY_RANGE_FILTER_SQL = f"""
+SELECT id AS ID, occurred_at AS Date, {sql_time('occurred_at')} AS event_time FROM crime_reports
+WHERE CAST({sql_time('occurred_at')} AS DATE) BETWEEN DATE '2019-07-01' AND DATE '2019-07-31'
+"""
+
+# Rows between the two midnights, inclusive.
+INSTANT_RANGE_FILTER_SQL = f"""
+SELECT id AS ID, occurred_at AS Date, {sql_time('occurred_at')} AS event_time FROM crime_reports
+WHERE {sql_time('occurred_at')} BETWEEN TIMESTAMP '2019-07-01 00:00:00' AND TIMESTAMP '2019-07-31 00:00:00'
+"""

@@ -17,6 +17,7 @@ from geoincidents.functions.text import is_clean_flag
 from geoincidents.functions.timeparse import format_report_time, parse_report_time
 from geoincidents.operators.filters import bbox, day_range, instant_range
 from geoincidents.plans.prepare import prepared_rows
+from geoincidents.plans.sql_common import sql_prepared, sql_time
 from geoincidents.session import fresh_folder
 from geoincidents.sources import tables
 from geoincidents.sources.sinks import write_report_csv
@@ -341,3 +342,45 @@ def stratified_incident_sample(spark: SparkSession, data_dir: str, share: float
     scale = 1 << 40
     draw = F.pmod(F.xxhash64(F.lit(seed), "_file", "_row", "ZIPCode"), F.lit(scale))
     return rows.where(draw < F.lit(int(share * scale))).select("ID", "PrimaryType", "ZIPCode")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+# Zone totals without outlines, over the prepared rows.
+ZONE_TOTALS_SQL = f"""
+WITH {sql_prepared()}
+SELECT ZIPCode, count(*) AS TotalCrimes FROM prepared GROUP BY ZIPCode
+"""
+
+# Category counts over the sample day range.
+CRIME_TYPE_COUNTS_SQL = f"""
+WITH {sql_prepared()}
+SELECT PrimaryType, count(*) AS count FROM prepared
+WHERE CAST({sql_time('Date')} AS DATE) BETWEEN DATE '2018-03-15' AND DATE '2019-03-15'
+GROUP BY PrimaryType
+"""
+
+# Box and time-range report, end day kept only at midnight.
+RANGE_REPORT_SQL = f"""
+WITH {sql_prepared()}
+SELECT x AS X, y AS Y, CaseNumber, strftime({sql_time('Date')}, '%m/%d/%Y %I:%M:%S %p') AS CrimeTimestamp
+FROM prepared
+WHERE {sql_time('Date')} BETWEEN TIMESTAMP '2019-01-01 00:00:00' AND TIMESTAMP '2020-01-01 00:00:00'
+  AND x BETWEEN -101.26 AND -101.20 AND y BETWEEN 38.82 AND 38.87
+"""
+
+# Counts per zone and category.
+ZONE_CATEGORY_COUNTS_SQL = f"""
+WITH {sql_prepared()}
+SELECT ZIPCode, PrimaryType, count(*) AS incidents FROM prepared GROUP BY ZIPCode, PrimaryType
+"""
+
+# Top three categories per zone, ties kept.
+TOP_CATEGORIES_PER_ZONE_SQL = f"""
+WITH {sql_prepared()}, c AS (
+  SELECT ZIPCode, PrimaryType, count(*) AS incidents FROM prepared
+  WHERE PrimaryType IS NOT NULL GROUP BY ZIPCode, PrimaryType)
+SELECT ZIPCode, PrimaryType, incidents, rank FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY ZIPCode ORDER BY incidents DESC) AS INTEGER) AS rank FROM c)
+WHERE rank <= 3
+"""

@@ -54,3 +54,23 @@ def sql_point_zone_pairs(points: str) -> str:
       GROUP BY c.rid, c.zone),
     pairs AS (SELECT rid, zone FROM tests WHERE on_edge OR crossings % 2 = 1)
     """
+
+
+def sql_prepared() -> str:
+    """CTE ``prepared``: typed report rows paired with each containing zone (22 columns)."""
+    return f"""
+    typed AS (
+      SELECT row_number() OVER () AS rid,
+        {sql_double('longitude')} AS x, {sql_double('latitude')} AS y, {sql_int('id')} AS ID,
+        case_number AS CaseNumber, occurred_at AS Date, block AS Block, iucr AS IUCR,
+        primary_type AS PrimaryType, description AS Description,
+        location_description AS LocationDescription, arrest AS Arrest, domestic AS Domestic,
+        beat AS Beat, district AS District, ward AS Ward, {sql_int('community_area')} AS CommunityArea,
+        fbi_code AS FBICode, {sql_int('x_coordinate')} AS XCoordinate, y_coordinate AS YCoordinate,
+        incident_year AS Year, updated_on AS UpdatedOn
+      FROM crime_reports),
+    points AS (SELECT * FROM typed WHERE {sql_finite('x')} AND {sql_finite('y')}),
+    {sql_point_zone_pairs('points')},
+    prepared AS (
+      SELECT p.* EXCLUDE (rid), pairs.zone AS ZIPCode FROM pairs JOIN points p USING (rid))
+    """
