@@ -108,7 +108,7 @@ def year_column_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("ID", "Date", "Year", event_year.alias("event_year")))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- checking SQL (DuckDB)
 
 # Report time parsing with the strict 12-hour form.
 INCIDENT_TIME_PARSE_SQL = f"""

@@ -344,7 +344,7 @@ def stratified_incident_sample(spark: SparkSession, data_dir: str, share: float
     return rows.where(draw < F.lit(int(share * scale))).select("ID", "PrimaryType", "ZIPCode")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- checking SQL (DuckDB)
 
 # Zone totals without outlines, over the prepared rows.
 ZONE_TOTALS_SQL = f"""

@@ -1,7 +1,7 @@
-"""Shared DuckDB SQL fragments used by the reference SQL of the jobs.
+"""Shared DuckDB SQL fragments for the jobs' checking SQL.
 
-The reference SQL states what a job returns over the stored tables
-(registered as views under their table names) and is used by the tests to
+Each job's checking SQL states what it returns over the stored tables
+(registered as views under their table names); the tests run it in DuckDB to
 check the Spark jobs against an independent engine.
 """
 

@@ -1,4 +1,4 @@
-"""Reports compared with their reference SQL run by DuckDB on the same tables."""
+"""Reports compared with their checking SQL run by DuckDB on the same tables."""
 
 import math
 
@@ -25,7 +25,7 @@ def _norm(rows):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, odd_dir, job, sql):
+def test_matches_checking_sql(spark, odd_dir, job, sql):
     got = _norm(job(spark, odd_dir).collect())
     want = _norm(duck(odd_dir).execute(sql).fetchall())
     assert got == want
