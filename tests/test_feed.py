@@ -7,11 +7,11 @@ from geoincidents.sources.feed import parse_feed
 from geoincidents.sources.incidents import RAW_COLUMNS
 
 
-def _reference(lines):
+def _parsed_by_csv_module(lines):
     headers, records, bad = {}, [], []
     for file_name, line_no, line in sorted(lines):
         if line_no == 1:
-            headers[file_name] = [n.strip().lower() for n in line.lstrip("﻿").split(",")]
+            headers[file_name] = [n.strip().lower() for n in line.lstrip("\ufeff").split(",")]
             continue
         if line == "":
             continue
@@ -58,7 +58,7 @@ def _raw_split(line):
 def test_parse_matches_csv_module(spark, odd_dir):
     lines = spark.read.parquet(f"{odd_dir}/report_feed_lines.parquet")
     raw, bad = parse_feed(lines)
-    want_records, want_bad = _reference([(r.file_name, r.line_no, r.line) for r in lines.collect()])
+    want_records, want_bad = _parsed_by_csv_module([(r.file_name, r.line_no, r.line) for r in lines.collect()])
     assert sorted((tuple(r) for r in raw.collect()), key=repr) == want_records
     assert sorted((tuple(r) for r in bad.collect()), key=repr) == want_bad
 
