@@ -278,9 +278,14 @@ def prepared_partitioned_export(spark: SparkSession, data_dir: str, out: str | N
     t = parse_report_time("Date")
     rows = prepared_rows(spark, data_dir).withColumns(
         {"year": F.year(t), "month": F.month(t)})
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (rows.repartition("year", "month").write.mode("overwrite").option("compression", "snappy")
-     .partitionBy("year", "month").parquet(out))
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, "static")
+    spark.conf.set(key, "dynamic")
+    try:
+        (rows.repartition("year", "month").write.mode("overwrite").option("compression", "snappy")
+         .partitionBy("year", "month").parquet(out))
+    finally:
+        spark.conf.set(key, before)
     back = spark.read.parquet(out)
     return back.groupBy(F.col("year").cast("int").alias("year"),
                         F.col("month").cast("int").alias("month")).agg(F.count("*").alias("rows"))
