@@ -25,7 +25,7 @@ TREE_BYTES = 96 << 20
 NODE_BYTES = 300
 """What a node costs in memory besides its text."""
 
-_LOCAL = "slot long, row long, id long, n long, text string"
+_LOCAL = "slot long, row long, id long, n long, text string, text_key long"
 _OWNED = "slot long, keep_row long, keep_id long, group_size long, text_sha256 string"
 
 
@@ -132,13 +132,13 @@ def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
 
 def _number_texts(largest: bool, tree_bytes: int):
     """A task's rows, each with the number of its text; each distinct text once, with its best row."""
-    names = ["slot", "row", "id", "n", "text"]
-    types = [pa.int64()] * 4 + [pa.string()]
+    names = ["slot", "row", "id", "n", "text", "text_key"]
+    types = [pa.int64()] * 4 + [pa.string(), pa.int64()]
 
     def held(items: Iterable[tuple[bytes, list]]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for text, (slot, best, n) in items:
-            rows.append((slot, best[1], best[0], n, text.decode()))
+            rows.append((slot, best[1], best[0], n, text.decode(), None))
             size += len(text)
             if size > 4 << 20:
                 yield _batch(rows, names, types)
@@ -151,7 +151,7 @@ def _number_texts(largest: bool, tree_bytes: int):
         at = TaskContext.get().partitionId() << 33
         for batch in batches:
             members = []
-            for doc_id, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
+            for doc_id, text, key in zip(*(batch[c].to_pylist() for c in ("id", "text", "text_key"))):
                 at += 1
                 node = tree.end_node(text.encode())
                 if node.value is None:
@@ -160,7 +160,7 @@ def _number_texts(largest: bool, tree_bytes: int):
                 value[2] += 1
                 if _better((doc_id, at), value[1], largest):
                     value[1] = (doc_id, at)
-                members.append((value[0], at, doc_id, None, None))
+                members.append((value[0], at, doc_id, None, None, key))
                 if tree.n_bytes > tree_bytes:
                     yield from held(tree.take_largest_branch())
             yield _batch(members, names, types)
@@ -208,7 +208,8 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     Returns one row per input row: the id column, ``keep_id`` (id of the row
     that stays, the group's largest or smallest as ``keep`` says),
-    ``group_size``, ``kept`` and ``text_sha256`` (of the lower-cased text).
+    ``group_size``, ``kept``, ``text_sha256`` (of the lower-cased text) and
+    ``text_key`` (a hash of the id and the text as they are).
 
     A null text counts as empty, and empty texts equal each other. A null id
     stays only if its whole group has none. Of rows that repeat an id and a
@@ -219,16 +220,17 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         raise ValueError("keep must be 'largest' or 'smallest'")
     largest = keep == "largest"
     text = F.translate(F.coalesce(F.col(text_column).cast("string"), F.lit("")), UPPER, UPPER.lower())
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), text.alias("text"))
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), text.alias("text"),
+                       F.xxhash64(F.col(id_column).cast("long"), F.col(text_column).cast("string")).alias("text_key"))
     local = stored(rows.mapInArrow(_number_texts(largest, tree_bytes), _LOCAL), "distinct-texts")
     owned = (local.where("text IS NOT NULL")
              .withColumns({"length": F.octet_length("text"), "hash": F.xxhash64("text"),
                            "digest": F.sha2(F.col("text").cast("binary"), 256)})
              .repartition("length", "hash").sortWithinPartitions("length", "hash")
              .mapInArrow(_own_texts(largest, tree_bytes), _OWNED))
-    return (local.where("text IS NULL").select("slot", "row", "id").join(owned, "slot")
+    return (local.where("text IS NULL").select("slot", "row", "id", "text_key").join(owned, "slot")
             .select(F.col("id").alias(id_column), "keep_id", "group_size",
-                    (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256"))
+                    (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256", "text_key"))
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
