@@ -13,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoincidents.operators.spatial_join import build_zone_index, join_points, layer_edges
+from geoincidents.operators.spatial_join import build_zone_index, join_points, layer_edges, least_cell_size
 from geoincidents.session import checkpoint_root
 
-MAX_ROUNDS = 10_000
 MAX_EDGE_CELLS = 2_000_000
 
 
@@ -48,11 +47,7 @@ def zone_links(zones: DataFrame, key: str = "ZCTA5CE10", geometry: str = "geomet
     h = F.col("maxy") - F.col("miny")
     st = edges.agg(F.percentile_approx(F.greatest(w, h), 0.5), F.sum(w * h), F.sum(w + h),
                    F.count("*")).first()
-    s = max(4.0 * (st[0] or 0.0), 1e-9)
-    area, perimeter, count = st[1] or 0.0, st[2] or 0.0, st[3] or 0
-    # Coarsen until the edge-cell rows (bounded above in closed form) stay within the limit.
-    while area / (s * s) + 2 * perimeter / s + 4 * count > MAX_EDGE_CELLS:
-        s *= 2
+    s = max(4.0 * (st[0] or 0.0), 1e-9, least_cell_size(st[1] or 0.0, st[2] or 0.0, max(MAX_EDGE_CELLS, st[3] or 0)))
 
     def cell(v):
         return F.floor(v / F.lit(s)).cast("long")
@@ -88,7 +83,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "ZIPCod
     both = links.select(F.col("zone_a").alias("src"), F.col("zone_b").alias("dst")).unionByName(
         links.select(F.col("zone_b").alias("src"), F.col("zone_a").alias("dst")))
     labels = nodes.select(F.col(node).alias("id"), F.col(node).alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         offers = (both.join(labels.withColumnRenamed("id", "src"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
         updated = (labels.join(offers, "id", "left")

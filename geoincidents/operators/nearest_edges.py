@@ -12,14 +12,16 @@ checkpointed to cut the lineage.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoincidents.functions.casts import is_finite
 from geoincidents.functions.geometry import point_segment_distance
 from geoincidents.operators.spatial_join import layer_edges
 from geoincidents.session import checkpoint_root
 
-MAX_LEVELS = 64
 NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
@@ -30,7 +32,10 @@ def _cell(v, size: float):
 def nearest_zone(points: DataFrame, zones: DataFrame, x: str = "x", y: str = "y",
                  key: str = "ZCTA5CE10", geometry: str = "geometry",
                  base_cell: float | None = None) -> DataFrame:
-    """Add ``ZIPCode`` (nearest zone, ties to the smallest code) and ``distance``."""
+    """Add ``ZIPCode`` (nearest zone, ties to the smallest code) and ``distance``.
+
+    Points without finite coordinates have no nearest zone and are left out.
+    """
     edges = layer_edges(zones, key, geometry).select(
         F.col("_zone"), "e",
         F.least("e.ax", "e.bx").alias("minx"), F.greatest("e.ax", "e.bx").alias("maxx"),
@@ -45,10 +50,12 @@ def nearest_zone(points: DataFrame, zones: DataFrame, x: str = "x", y: str = "y"
     # Start near the typical zone size; far points climb the ladder quickly.
     size = base_cell or max(4 * (ext[4] or 0.0), span / 4096)
     cols = points.columns
-    open_pts = points.withColumn("_pid", F.monotonically_increasing_id())
     checkpoint_root(points.sparkSession)
+    # Stored before use, so that a row keeps its number in every later join.
+    open_pts = (points.where(is_finite(F.col(x)) & is_finite(F.col(y)))
+                .withColumn("_pid", F.monotonically_increasing_id()).checkpoint())
     results = []
-    for level in range(MAX_LEVELS):
+    for level in itertools.count():
         s = size * (2 ** level)
         cells = edges.select(
             "_zone", "e",

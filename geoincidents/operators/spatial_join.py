@@ -21,6 +21,7 @@ counting as inside, so holes, separate parts and any ring direction work.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -67,13 +68,23 @@ def _cell(v: Column, size: float) -> Column:
     return F.floor(v / F.lit(size)).cast("long")
 
 
+def least_cell_size(area: float, perimeter: float, most_cells: int) -> float:
+    """Cell side at which boxes of this total area and half perimeter overlap ``most_cells`` cells, four per box aside.
+
+    Boxes overlap at most ``area / s**2 + 2 * perimeter / s`` further cells of
+    side ``s``; the side that makes this ``most_cells`` solves a quadratic.
+    """
+    return (perimeter + math.sqrt(perimeter ** 2 + area * most_cells)) / most_cells
+
+
 def build_zone_index(zones: DataFrame, key: str = "ZCTA5CE10", geometry: str = "geometry",
                      cell_size: float | None = None, max_cells: int = DEFAULT_MAX_CELLS,
                      broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> ZoneIndex:
     """Build the cell index of a zone layer.
 
-    The cell size defaults to about an eighth of the median zone extent, doubled
-    until the layer has at most ``max_cells`` (zone, cell) rows. Two small
+    The cell size defaults to about an eighth of the median zone extent, or to
+    the size at which zones reach into at most ``max_cells`` cells besides
+    their own. Two small
     aggregations over the layer fix the grid and measure the index; the index
     is broadcast only when its measured size is under ``broadcast_limit``.
     """
@@ -97,14 +108,7 @@ def build_zone_index(zones: DataFrame, key: str = "ZCTA5CE10", geometry: str = "
     if cell_size is None:
         median = stats[0] or 0.0
         cell_size = median / DEFAULT_CELLS_PER_ZONE if median > 0 else 1e-3
-        area, perimeter, count = stats[5] or 0.0, stats[6] or 0.0, stats[7] or 0
-
-        def most_cells(c: float) -> float:
-            # Upper bound of the bounding-box cells over all zones for cell side c.
-            return area / (c * c) + 2 * perimeter / c + 4 * count
-
-        while most_cells(cell_size) > max_cells:
-            cell_size *= 2
+        cell_size = max(cell_size, least_cell_size(stats[5] or 0.0, stats[6] or 0.0, max(max_cells, stats[7] or 0)))
     s = float(cell_size)
     cells = _cell_index(edges, s).persist(StorageLevel.MEMORY_AND_DISK)
     measured = cells.agg(F.count("*"), F.sum(F.size("edges"))).first()

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from geoincidents.sources.incidents import RAW_COLUMNS, typed_columns
 
 # One CSV field after a comma (the line gets a leading comma): quoted, with doubled quotes inside, or plain.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
+# Possessive repeats keep no way back, so a field may be of any length.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 EXPECTED_FIELDS = len(RAW_COLUMNS)
 
 
@@ -36,7 +37,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     fields = F.transform(
         raw_fields,
         lambda f: F.when(f.startswith('"'),
-                         F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"'))
+                         F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'))
         .when(f == "", F.lit(None).cast("string")).otherwise(f))
     unclosed = _quote_count(line) % 2 == 1
     tagged = lines.withColumns({

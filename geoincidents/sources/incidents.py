@@ -54,8 +54,7 @@ def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
     pruning is turned off so that the same rows are dropped whichever columns a
     later query reads; compressed files are decoded by their extension.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    df = (spark.read.option("header", "true").option("sep", ",")
+    df = (spark.read.option("header", "true").option("sep", ",").option("escape", '"').option("columnPruning", "false")
           .option("mode", "DROPMALFORMED").option("inferSchema", "false").csv(path))
     return normalize_raw_names(df)
 

@@ -143,7 +143,9 @@ def _dbf_value(field: DbfField, value) -> bytes:
     if value is None:
         return b" " * field.length
     if field.kind == "C":
-        raw = str(value).encode("utf-8")[: field.length]
+        raw = str(value).encode("utf-8")
+        if len(raw) > field.length:
+            raise ShapefileError(f"a text of {len(raw)} bytes does not fit field {field.name}, which holds {field.length}")
         return raw.ljust(field.length, b" ")
     if field.kind == "L":
         return b"T" if value else b"F"

@@ -20,7 +20,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+def _versions(spark: SparkSession, root: str, unpublished: bool = False) -> list[tuple[int, str]]:
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -29,7 +29,7 @@ def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS)
-            if fs.exists(marker):
+            if unpublished or fs.exists(marker):
                 out.append((int(name[1:]), status.getPath().toString()))
     return sorted(out)
 
@@ -46,9 +46,13 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def publish(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version and return its path."""
+    """Write ``df`` as the next version and return its path.
+
+    A version that a crash left half-written keeps its number, and the next
+    one gets a new number.
+    """
     spark = df.sparkSession
-    versions = _versions(spark, root)
+    versions = _versions(spark, root, unpublished=True)
     number = versions[-1][0] + 1 if versions else 1
     path = f"{root.rstrip('/')}/v{number:08d}"
     df.write.mode("errorifexists").option("compression", "snappy").parquet(path)
