@@ -3,11 +3,13 @@
 A text's signature holds the minima of many universal hash functions over its
 shingles. Texts whose signatures agree in a whole band meet in a bucket.
 
-Buckets are searched in two passes, so that a large group of copies is never
-paired with itself. First every text is compared with one text that leads
-most of its buckets, which joins most groups. Then only members of different
-components that still share buckets are compared with each other. Signatures
-choose the pairs, and the full shingle sets confirm them.
+Buckets are searched so that a large group of copies is never paired with
+itself. First every text is compared with one text that leads most of its
+buckets, which joins most groups. Texts left outside their bucket's largest
+component are compared with further leaders from it while that saves pairs.
+At last all members of different components that still share buckets are
+compared with each other, so no link is lost. Signatures choose the pairs, and
+the full shingle sets confirm them.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ AGREEING_BANDS = 2
 """Bands in which a pair must agree. At a similarity of 0.8 one pair in 7 million agrees in fewer."""
 MARGIN = 5.5
 """Standard deviations by which a signature's estimate may fall short before a pair is dropped."""
+PAIRS_PER_MEMBER = 0.5
+"""While buckets would give more pairs than this for each member, further leaders are tried first."""
 CACHED_WORDS = 1_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -184,11 +188,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
                        F.xxhash64(F.col(id_column).cast("long"), text).alias("text_key"))
     signed = stored(rows.mapInArrow(_sign(shingle_words, bands, band_rows, seed), _SIGNED), "signatures")
 
-    # Buckets with two sets or more; the smallest number leads, so the same sets lead many buckets.
+    # Members of the buckets that hold two sets or more.
     members = signed.select("node", F.explode("bands").alias("band"))
-    leaders = (members.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-               .where("leader <> last").drop("last"))
-    shared = stored(members.join(leaders, "band").distinct(), "buckets")
+    several = (members.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("size"))
+               .where("first <> last").select("band", "size"))
+    shared = stored(members.join(several, "band").distinct(), "buckets")
+    # A set that meets many others stands near the middle of its group, and most of the group is like it.
+    central = stored(shared.groupBy("node").agg(F.sum("size").alias("weight")), "set-weights")
+    shared = stored(shared.select("band", "node").join(_leaders(shared, central, 0), "band"), "led-buckets")
 
     # The sets of all members, each with the leader that it meets most often.
     met = shared.where("node <> leader").groupBy("node", "leader").count()
@@ -200,14 +207,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
     led = sets.where("leader IS NOT NULL").select("node", "leader", "shingles")
     leading = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("others"))
-    first = connected_components(led.join(leading, "leader").where(_alike("shingles", "others", percent))
-                                 .select(F.col("node").alias("a"), F.col("leader").alias("b")))
-
-    second = connected_components(_links_between(shared.select("band", "node"), first, sets, percent))
-    joined = (first.join(second.select(F.col("node").alias("component"), F.col("component").alias("wider")),
-                         "component", "left")
-              .select("node", F.coalesce("wider", "component").alias("component"))
-              .union(second.join(first, "node", "left_anti")))
+    components = connected_components(led.join(leading, "leader").where(_alike("shingles", "others", percent))
+                                      .select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    joined = _join_across(shared.select("band", "node"), central, components, sets, percent)
 
     named = (signed.select("row", "id", "text_key", "n_shingles", "node").join(joined, "node", "left")
              .withColumn("group", F.struct(F.when(F.col("node").isNull(), F.col("row")).alias("alone"),
@@ -219,32 +221,61 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
         (F.col("row") == F.col("least.row")).alias("kept"), "text_key")
 
 
-def _links_between(buckets: DataFrame, components: DataFrame, sets: DataFrame, percent: float) -> DataFrame:
-    """Links between the components of sets that share buckets: ``a`` and ``b``.
+def _leaders(buckets: DataFrame, central: DataFrame, turn: int) -> DataFrame:
+    """A leader near the middle for each bucket, another one each ``turn``."""
+    draw = 1 + turn * F.pmod(F.xxhash64(F.lit(turn), "node"), F.lit(1000)) / 1000
+    return (buckets.join(central, "node").groupBy("band")
+            .agg(F.max(F.struct((F.col("weight") * draw).alias("weight"), "node")).alias("most"))
+            .select("band", F.col("most.node").alias("leader")))
+
+
+def _widened(components: DataFrame, pairs: DataFrame, sets: DataFrame, percent: float) -> tuple[DataFrame, bool]:
+    """The components after joining those whose sets in ``pairs`` (a, b) are alike, and whether any were."""
+    full = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}"))
+    of = lambda side: components.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
+    alike = pairs.join(full("a"), "a").join(full("b"), "b").where(_alike("set_a", "set_b", percent)).select("a", "b")
+    links = stored(alike.join(of("a"), "a", "left").join(of("b"), "b", "left")
+                   .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")), "new-links")
+    if links.isEmpty():
+        return components, False
+    wider = connected_components(links)
+    renamed = wider.select(F.col("node").alias("component"), F.col("component").alias("wider"))
+    return stored(components.join(renamed, "component", "left")
+                  .select("node", F.coalesce("wider", "component").alias("component"))
+                  .union(wider.join(components, "node", "left_anti")), "components"), True
+
+
+def _join_across(buckets: DataFrame, central: DataFrame, components: DataFrame, sets: DataFrame, percent: float) -> DataFrame:
+    """Join the components that are linked through any bucket."""
+    n_members, turn, going = buckets.count(), 0, True
+    while True:
+        labelled = stored(buckets.join(components, "node", "left")
+                          .select("band", "node", F.coalesce("component", "node").alias("component")), "labelled-buckets")
+        # Buckets within one component have nothing more to tell.
+        mains = (labelled.groupBy("band", "component").count().groupBy("band")
+                 .agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("size"))
+                 .where(F.col("size") > F.col("most.count"))
+                 .select("band", F.col("most.component").alias("main"), "size", (F.col("size") - F.col("most.count")).alias("n_outside")))
+        mixed = stored(labelled.join(mains, "band"), "mixed-buckets")
+        outside = mixed.where("component <> main").select("band", F.col("node").alias("a"), F.col("component").alias("of_a"))
+        n_pairs = mixed.where("component <> main").agg(F.sum("size")).first()[0] or 0
+        if not going or n_pairs <= PAIRS_PER_MEMBER * n_members:
+            break
+        turn += 1
+        leaders = _leaders(mixed.where("component = main"), central, turn).withColumnRenamed("leader", "b")
+        met = outside.join(leaders, "band").groupBy("a", "b").count().where(F.col("count") >= AGREEING_BANDS)
+        pairs = met.groupBy("a").agg(F.max(F.struct("count", "b")).alias("most")).select("a", F.col("most.b").alias("b"))
+        components, going = _widened(components, pairs, sets, percent)
 
-    In each bucket the members outside its largest component meet all members
-    of other components. Buckets within one component are left out.
-    """
-    labelled = stored(buckets.join(components, "node", "left")
-                      .select("band", "node", F.coalesce("component", "node").alias("component")), "labelled-buckets")
-    mixed = (labelled.groupBy("band", "component").count().groupBy("band")
-             .agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("n")).where("n > 1")
-             .select("band", F.col("main.component").alias("main")))
-    mixed = labelled.join(mixed, "band")
-    outside = mixed.where("component <> main").select("band", F.col("node").alias("a"), F.col("component").alias("of_a"))
     other = mixed.select("band", F.col("node").alias("b"), F.col("component").alias("of_b"), "main")
     met = (outside.join(other, "band")
            .where((F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("main")) | (F.col("a") < F.col("b"))))
-           .select("of_a", "of_b", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+           .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
            .groupBy("a", "b").count().where(F.col("count") >= AGREEING_BANDS))
     minima = lambda side: sets.select(F.col("node").alias(side), F.col("minima").alias(f"minima_{side}"))
     likely = stored(met.select("a", "b").join(minima("a"), "a").join(minima("b"), "b")
                     .mapInArrow(_agreeing(percent, MARGIN), "a long, b long"), "likely-pairs")
-    full = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}"))
-    alike = likely.join(full("a"), "a").join(full("b"), "b").where(_alike("set_a", "set_b", percent)).select("a", "b")
-    of = lambda side: components.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
-    return (alike.join(of("a"), "a", "left").join(of("b"), "b", "left")
-            .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")))
+    return _widened(components, likely, sets, percent)[0]
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
