@@ -3,7 +3,7 @@
 A byte goes if it lies in a string of 50 bytes that also starts in a document
 with a smaller id. Equal strings are found in three steps:
 
-1. Every 50-byte string has an anchor, the part of 20 bytes in it with the
+1. Every 50-byte string has an anchor, the part of 28 bytes in it with the
    least hash. Equal strings have equal anchors, so only anchors that several
    documents share are looked at further.
 2. What surrounds such an anchor is sent to the partition that owns it. There
@@ -28,17 +28,17 @@ from pyspark.sql import functions as F
 from geoincidents.sources.tables import read_table
 
 MATCH_BYTES = 50
-ANCHOR_BYTES = 20
+ANCHOR_BYTES = 28
 CHUNK_BYTES = 1 << 20
 """Text that is searched for anchors at a time."""
 SHARD_BYTES = 4 << 20
 """Text of one suffix array."""
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 8 << 20
 """Corpus text whose anchors are compared in one group."""
 SEEN_BYTES = 64 << 20
 """Surroundings that a task remembers of its own documents."""
 
-_HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
+_LOW = np.uint64(0xFFFFFFFF)
 _ODD_A, _ODD_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _LAST = 2 ** 63 - 1
 
@@ -65,7 +65,7 @@ def find_anchors(text: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...
         return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.int64, np.int64))
     words, m = _words(text), len(text) - ANCHOR_BYTES + 1
     hashes = words[:m] * _ODD_A
-    for at in (8, ANCHOR_BYTES - 8):
+    for at in (8, 16, ANCHOR_BYTES - 8):
         hashes ^= hashes >> np.uint64(31)
         hashes += words[at:at + m]
         hashes *= _ODD_B
@@ -353,23 +353,37 @@ def _earlier_spans(rows: list[tuple]) -> Iterator[tuple]:
 
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Surroundings ordered by anchor, and decided spans, to spans."""
+    """Surroundings ordered by anchor and id, and decided spans, to spans.
+
+    Equal surroundings need no suffix array: all but the first are repeats.
+    Neither does an anchor whose surroundings are all equal.
+    """
     names, types = "order key start stop", [pa.int64()] * 4
-    held, size, last = [], 0, None
+    held, size = [], 0
+    last, own, seen = None, [], {}
     for batch in batches:
         spans = []
         for row in zip(*(batch[c].to_pylist() for c in ("anchor", "order", "key", "start", "stop", "around"))):
-            if row[5] is None:
+            anchor, order, around = row[0], row[1], row[5]
+            if around is None:
                 spans.append(row[1:5])
                 continue
-            if size >= SHARD_BYTES and row[0] != last:
-                spans.extend(_earlier_spans(held))
-                held, size = [], 0
-            last = row[0]
-            held.append(row)
-            size += len(row[5])
+            if anchor != last:
+                if len(seen) > 1:
+                    held += own
+                    size += sum(len(r[5]) for r in own)
+                if size >= SHARD_BYTES:
+                    spans.extend(_earlier_spans(held))
+                    held, size = [], 0
+                last, own, seen = anchor, [], {}
+            if seen.setdefault(around, order) < order:
+                spans.append(row[1:5])
+            else:
+                own.append(row)
         if spans:
             yield _table(spans, names, types)
+    if len(seen) > 1:
+        held += own
     if held and (spans := list(_earlier_spans(held))):
         yield _table(spans, names, types)
 
