@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from geoincidents.sources.tables import read_table
 
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 4096
 """Candidates whose scores one query holds at a time, and queries that visit a block together."""
 EXACT = 2 ** 53
 """Integers below this are exact as doubles."""
@@ -59,26 +59,22 @@ def _search(k: int):
             for at in range(batch.num_rows):
                 candidates, queries = batch["candidates"][at].values, batch["queries"][at].values
                 ids, postings, most = _postings(candidates)
-                query_ids = queries.field("id").to_pylist()
+                asked = [w.values.to_numpy(zero_copy_only=False) for w in queries.field("weights")]
+                # Sums stay exact as doubles, the fastest to add, unless weights are very large.
+                bound = most * max((sum(map(abs, w.tolist())) for w in asked), default=0)
+                kind = np.float64 if bound < EXACT else object
+                postings = [(term, rows if len(rows) < len(ids) else slice(None), values.astype(kind))
+                            for term, rows, values in postings]
                 found = []
-                for query_id, weights in zip(query_ids, queries.field("weights")):
-                    weights = weights.values.to_numpy(zero_copy_only=False)
-                    bound = most * int(np.abs(weights.astype(object)).sum()) if len(weights) else 0
-                    kind = np.float64 if bound < EXACT else np.int64 if bound < 2 ** 63 else object
+                for query_id, weights in zip(queries.field("id").to_pylist(), asked):
                     scores = np.zeros(len(ids), kind)
                     for term, rows, values in postings:
                         if term < len(weights) and weights[term]:
-                            added = values.astype(kind) * kind(weights[term]) if kind is not object \
-                                else values.astype(object) * int(weights[term])
-                            if len(rows) == len(ids):
-                                scores += added
-                            else:
-                                scores[rows] += added
+                            scores[rows] += values * kind(weights[term]) if kind is np.float64 else values * int(weights[term])
                     others = np.flatnonzero(ids != query_id)
                     chosen = others[_best(scores[others], k)]
-                    found.append((np.full(len(chosen), query_id, np.int64), ids[chosen],
-                                  np.clip(scores[chosen], -2 ** 63, 2 ** 63 - 1).astype(np.int64)
-                                  if kind is object else scores[chosen].astype(np.int64)))
+                    best = scores[chosen] if kind is np.float64 else np.clip(scores[chosen], -2 ** 63, 2 ** 63 - 1)
+                    found.append((np.full(len(chosen), query_id, np.int64), ids[chosen], best.astype(np.int64)))
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
                                                      ["query_id", "vec_id", "score"])
