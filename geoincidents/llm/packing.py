@@ -8,6 +8,7 @@ group is left.
 
 from __future__ import annotations
 
+import functools
 import os
 import struct
 import zlib
@@ -30,13 +31,36 @@ LOT_PIECES = 200_000
 CARRIED = 256
 """Sequences that a lot hands to the next level at most; the fuller ones are final as they are."""
 FAN_IN = 16
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+PART_CHARS = 1_000_000
 
 _PIECES = "row long, id long, piece int, start long, length long, ids_crc32 long"
 _PLACES = "row long, piece int, sequence long, offset long, fill long"
 _MOVES = "sequence long, into long, shift long, fill long, node long"
 
 
+def _parts(rows: Iterable[tuple[object, str]]) -> Iterator[list[tuple[object, str]]]:
+    """Rows in parts of bounded text, whose new words are encoded together."""
+    part, size = [], 0
+    for row in rows:
+        part.append(row)
+        size += len(row[1])
+        if size > PART_CHARS:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> tuple:
+    """A worker's tokenizer and the words it has encoded, kept from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(tokenizer_json), {}
+
+
 def _token_pieces(tokenizer_json: str, end_token: int, capacity: int):
     """For each text: its pieces with their token counts and checksums.
 
@@ -44,29 +68,25 @@ def _token_pieces(tokenizer_json: str, end_token: int, capacity: int):
     order, and each distinct word is encoded once.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        cache: dict[str, bytes] = {}
+        tokenizer, cache = _encoder(tokenizer_json)
         end = struct.pack("<I", end_token)
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
+            ids_and_texts = zip(batch["id"].to_pylist(), batch["text"].to_pylist())
             out = []
-            for doc_id, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
-                row += 1
-                words = text.replace("\n", " ").split(" ")
-                new = list(set(words).difference(cache))
-                if new:
-                    if len(cache) > CACHED_WORDS:
-                        cache.clear()
-                        new = list(set(words))
-                    for word, code in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                        cache[word] = struct.pack(f"<{len(code.ids)}I", *code.ids)
-                ids = b"".join(map(cache.__getitem__, words)) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    out.append((row, doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            for part in _parts(ids_and_texts):
+                split = [(doc_id, text.replace("\n", " ").split(" ")) for doc_id, text in part]
+                if len(cache) > CACHED_WORDS:
+                    cache.clear()
+                new = list(set().union(*(words for _, words in split)).difference(cache))
+                for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                    cache[word] = struct.pack(f"<{len(code.ids)}I", *code.ids)
+                for doc_id, words in split:
+                    row += 1
+                    ids = b"".join(map(cache.__getitem__, words)) + end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        own = ids[at:at + 4 * capacity]
+                        out.append((row, doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), pa.int64(), pa.int32()] + [pa.int64()] * 3)],
