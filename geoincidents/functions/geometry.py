@@ -74,9 +74,18 @@ def ray_crossings(edges: Column, x: Column, y: Column, leftward: Column | bool =
     return F.size(F.filter(edges, crosses))
 
 
-def contains_point(edges: Column, x: Column, y: Column, leftward: Column | bool = False) -> Column:
-    """Even-odd containment, boundary included, against a complete edge set."""
-    return on_any_edge(edges, x, y) | (ray_crossings(edges, x, y, leftward) % 2 == 1)
+def ring_inner_point(ring: Column) -> Column:
+    """A point inside a ring and on none of its edges, as ``struct<x, y>``; null for a flat ring.
+
+    It lies halfway between the first two edges that meet a horizontal line
+    below the ring's second lowest vertex height.
+    """
+    heights = F.array_sort(F.array_distinct(F.transform(ring, lambda p: p["y"])))
+    y = (F.get(heights, F.lit(0)) + F.get(heights, F.lit(1))) / 2
+    met = F.filter(ring_edges(ring), lambda e: (e["ay"] > y) != (e["by"] > y))
+    xs = F.array_sort(F.transform(met, lambda e: e["ax"] + (y - e["ay"]) * (e["bx"] - e["ax"]) / (e["by"] - e["ay"])))
+    x = (F.get(xs, F.lit(0)) + F.get(xs, F.lit(1))) / 2
+    return F.when(x.isNotNull(), F.struct(x.alias("x"), y.alias("y")))
 
 
 def ring_signed_area(ring: Column) -> Column:

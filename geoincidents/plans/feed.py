@@ -1,6 +1,7 @@
-"""Correction-feed jobs: parsing, change summaries, merge into the prepared table.
+"""Correction-feed jobs: parsing, change summaries, merge with the extract.
 
-The merge keeps, per incident id, the version with the latest update time.
+The merge keeps, per incident id, the version with the latest update time, in a
+table of versions that also holds those without a usable point.
 Versions without a readable update time rank below all others; on equal
 times a feed record beats a stored row, and a later file, then a later line,
 beats an earlier one. The choice is one ``max_by`` aggregate per id, which
@@ -10,7 +11,7 @@ combines in every task before the shuffle.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoincidents.functions.timeparse import parse_report_time
@@ -63,69 +64,44 @@ def feed_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- merge
 
-def version_order(updated: str, source: Column, file_name: Column, line_no: Column) -> Column:
-    """Orderable rank of a version (higher wins)."""
-    t = parse_report_time(updated)
-    return F.struct(t.isNotNull().alias("readable"), t.alias("t"), source.alias("source"),
-                    file_name.alias("file_name"), line_no.alias("line_no"))
+VERSION_COLUMNS = [*TYPED_COLUMNS, "from_feed", "file_name", "line_no"]
 
 
-def latest_typed_versions(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """Per typed ID, the winning version among stored rows and feed records.
+def bulk_versions(raw: DataFrame) -> DataFrame:
+    """Raw extract rows as versions: the typed columns and where the row came from."""
+    return raw.select(*typed_columns(), F.lit(False).alias("from_feed"), F.lit(None).cast("string").alias("file_name"),
+                      F.lit(None).cast("int").alias("line_no"))
 
-    Both inputs carry the 21 typed columns; ``feed`` also ``file_name`` and
-    ``line_no``. Returns the 21 typed columns plus ``from_feed``.
-    """
-    s = stored.select(*TYPED_COLUMNS, F.lit(0).alias("_src"),
-                      F.lit(None).cast("string").alias("_file"), F.lit(None).cast("int").alias("_line"))
-    f = feed.select(*TYPED_COLUMNS, F.lit(1).alias("_src"), F.col("file_name").alias("_file"),
-                    F.col("line_no").alias("_line"))
-    both = s.unionByName(f)
-    rank = version_order("UpdatedOn", F.col("_src"), F.col("_file"), F.col("_line"))
-    best = both.groupBy("ID").agg(F.max_by(F.struct(*TYPED_COLUMNS, "_src"), rank).alias("v"))
-    return best.select(*[F.col("v")[c].alias(c) for c in TYPED_COLUMNS],
-                       (F.col("v")["_src"] == 1).alias("from_feed"))
-
-
-def merge_feed(stored_prepared: DataFrame, feed_typed: DataFrame, index: ZoneIndex) -> DataFrame:
-    """The prepared table after applying feed records by ID.
-
-    Stored rows of IDs whose version still wins are kept unchanged; IDs whose
-    winner is a feed record get that record, zone-tagged; new IDs are inserted.
-    """
-    stored_versions = stored_prepared.select(*TYPED_COLUMNS).distinct()
-    winners = latest_typed_versions(stored_versions, feed_typed)
-    replaced = winners.where(F.col("from_feed")).select(*TYPED_COLUMNS)
-    changed_ids = replaced.select("ID").distinct()
-    kept = stored_prepared.join(changed_ids, stored_prepared["ID"].eqNullSafe(changed_ids["ID"]),
-                                "left_anti")
-    fresh = join_points(replaced, index, "x", "y", "ZIPCode").select(*PREPARED_COLUMNS)
-    return kept.select(*PREPARED_COLUMNS).unionByName(fresh)
+
+def current_versions(versions: DataFrame) -> DataFrame:
+    """The winning version of each typed ID, whether or not it has a usable point."""
+    updated = parse_report_time("UpdatedOn")
+    rank = F.struct(updated.isNotNull().alias("readable"), updated.alias("updated"), "from_feed", "file_name", "line_no")
+    best = versions.groupBy("ID").agg(F.max_by(F.struct(*VERSION_COLUMNS), rank).alias("version"))
+    return best.select("version.*")
 
 
-def bulk_current_prepared(raw: DataFrame, index: ZoneIndex) -> DataFrame:
-    """Prepared rows of the latest version per typed ID of a raw extract."""
-    typed = raw.select(*typed_columns())
-    empty = typed.limit(0).withColumns({"file_name": F.lit(None).cast("string"),
-                                        "line_no": F.lit(None).cast("int")})
-    current = latest_typed_versions(typed, empty).select(*TYPED_COLUMNS)
-    return join_points(current, index, "x", "y", "ZIPCode").select(*PREPARED_COLUMNS)
+def merge_feed(stored: DataFrame, feed_typed: DataFrame) -> DataFrame:
+    """The stored current versions after applying typed feed records.
+
+    The stored rows keep the rank of what they came from, so the result is the
+    same in whatever order and portions the feed arrives.
+    """
+    return current_versions(stored.unionByName(feed_typed.withColumn("from_feed", F.lit(True))))
 
 
-def upsert_into(spark: SparkSession, table_root: str, feed_typed: DataFrame, index: ZoneIndex) -> DataFrame:
-    """Merge feed records into the versioned prepared table and publish the result."""
-    stored = versioned.read_current(spark, table_root)
-    merged = merge_feed(stored, feed_typed, index)
-    path = versioned.publish(merged, table_root)
-    return spark.read.parquet(path)
+def located_versions(versions: DataFrame, index: ZoneIndex) -> DataFrame:
+    """Prepared rows of stored versions: one for each containing zone, none without a usable point."""
+    located = versions.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return join_points(located, index, "x", "y", "ZIPCode").select(*PREPARED_COLUMNS)
 
 
 def incident_upsert_from_feed(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """Store the current bulk versions, then merge the whole correction feed into them."""
+    """Store the current bulk versions, merge the whole correction feed into them, and tag them with their zones."""
     table_root = table_root or fresh_folder(spark, "current-incidents")
-    index = build_zone_index(tables.zone_boundaries(spark, data_dir))
-    versioned.publish(bulk_current_prepared(tables.crime_reports(spark, data_dir), index), table_root)
-    return upsert_into(spark, table_root, feed_csv_ingest(spark, data_dir), index)
+    versioned.publish(current_versions(bulk_versions(tables.crime_reports(spark, data_dir))), table_root)
+    versioned.publish(merge_feed(versioned.read_current(spark, table_root), feed_csv_ingest(spark, data_dir)), table_root)
+    return located_versions(versioned.read_current(spark, table_root), build_zone_index(tables.zone_boundaries(spark, data_dir)))
 
 
 def zone_current_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:

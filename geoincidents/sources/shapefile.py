@@ -73,12 +73,27 @@ def _closed(ring: np.ndarray) -> np.ndarray:
     return ring
 
 
+def _inner_point(ring: np.ndarray) -> np.ndarray | None:
+    """A point inside a closed ring and on none of its edges; None for a flat ring."""
+    heights = np.unique(ring[:, 1])
+    if len(heights) < 2:
+        return None
+    y = heights[:2].mean()
+    a, b = ring[:-1], ring[1:]
+    met = (a[:, 1] > y) != (b[:, 1] > y)
+    a, b = a[met], b[met]
+    xs = np.sort(a[:, 0] + (y - a[:, 1]) * (b[:, 0] - a[:, 0]) / (b[:, 1] - a[:, 1]))
+    return np.array([xs[:2].mean(), y]) if len(xs) > 1 else None
+
+
 def orient_rings(rings: list[np.ndarray]) -> list[np.ndarray]:
-    """Outer rings clockwise, holes anticlockwise, by enclosure depth."""
+    """Outer rings clockwise, holes anticlockwise, by the number of larger rings around each."""
     out = []
+    areas = [abs(_ring_area2(ring)) for ring in rings]
     for i, ring in enumerate(rings):
-        depth = sum(1 for j, other in enumerate(rings)
-                    if j != i and len(other) > 3 and len(ring) and _inside(ring[0], other))
+        at = _inner_point(ring)
+        depth = 0 if at is None else sum(1 for j, other in enumerate(rings)
+                                         if (areas[j], j) > (areas[i], i) and _inside(at, other))
         clockwise = _ring_area2(ring) < 0
         want_clockwise = depth % 2 == 0
         out.append(ring if clockwise == want_clockwise else ring[::-1].copy())

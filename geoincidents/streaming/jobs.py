@@ -121,10 +121,9 @@ def append_feed_to_prepared(spark: SparkSession, folder: str, index: ZoneIndex,
     return _run(builder, available_now)
 
 
-def upsert_feed(spark: SparkSession, folder: str, index: ZoneIndex, checkpoint: str,
-                table_root: str, files_per_batch: int | None = None,
-                available_now: bool = True) -> StreamingQuery:
-    """Merge arriving correction files into the versioned prepared table by incident id.
+def upsert_feed(spark: SparkSession, folder: str, checkpoint: str, table_root: str,
+                files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Merge arriving correction files into the table of current versions by incident id.
 
     The version rule uses update times and file names, never arrival order,
     so a file that arrives late cannot overwrite a newer version.
@@ -134,7 +133,7 @@ def upsert_feed(spark: SparkSession, folder: str, index: ZoneIndex, checkpoint:
     def write(batch: DataFrame, batch_id: int) -> None:
         raw, _ = parse_feed(batch)
         stored = versioned.read_current(spark, table_root)
-        versioned.publish(merge_feed(stored, typed_feed_records(raw), index), table_root)
+        versioned.publish(merge_feed(stored, typed_feed_records(raw)), table_root)
 
     builder = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(builder, available_now)
