@@ -81,11 +81,16 @@ def ring_inner_point(ring: Column) -> Column:
     below the ring's second lowest vertex height.
     """
     heights = F.array_sort(F.array_distinct(F.transform(ring, lambda p: p["y"])))
-    y = (F.get(heights, F.lit(0)) + F.get(heights, F.lit(1))) / 2
-    met = F.filter(ring_edges(ring), lambda e: (e["ay"] > y) != (e["by"] > y))
-    xs = F.array_sort(F.transform(met, lambda e: e["ax"] + (y - e["ay"]) * (e["bx"] - e["ax"]) / (e["by"] - e["ay"])))
-    x = (F.get(xs, F.lit(0)) + F.get(xs, F.lit(1))) / 2
-    return F.when(x.isNotNull(), F.struct(x.alias("x"), y.alias("y")))
+    height = (F.get(heights, F.lit(0)) + F.get(heights, F.lit(1))) / 2
+
+    def at(y: Column) -> Column:
+        met = F.filter(ring_edges(ring), lambda e: (e["ay"] > y) != (e["by"] > y))
+        xs = F.transform(met, lambda e: e["ax"] + (y - e["ay"]) * (e["bx"] - e["ax"]) / (e["by"] - e["ay"]))
+        first = F.slice(F.array_sort(xs), 1, 2)
+        return F.struct((F.aggregate(first, F.lit(0.0), lambda total, x: total + x) / 2).alias("x"), y.alias("y"))
+
+    # As a lambda's variable the height is worked out once, not for every edge.
+    return F.when(F.size(heights) > 1, F.get(F.transform(F.array(height), at), F.lit(0)))
 
 
 def ring_signed_area(ring: Column) -> Column:

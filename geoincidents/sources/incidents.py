@@ -52,10 +52,12 @@ def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Rows whose field count does not match the header are dropped. CSV column
     pruning is turned off so that the same rows are dropped whichever columns a
-    later query reads; compressed files are decoded by their extension.
+    later query reads; compressed files are decoded by their extension. A field
+    with nothing in it is null, and a quoted empty one is an empty text.
     """
     df = (spark.read.option("header", "true").option("sep", ",").option("escape", '"').option("columnPruning", "false")
-          .option("mode", "DROPMALFORMED").option("inferSchema", "false").csv(path))
+          .option("mode", "DROPMALFORMED").option("inferSchema", "false")
+          .option("nullValue", "\u0000").csv(path))  # Spark's own null value, "", would take empty texts too
     return normalize_raw_names(df)
 
 
