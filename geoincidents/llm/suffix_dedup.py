@@ -1,19 +1,21 @@
 """Removal of repeated passages with suffix arrays.
 
 A byte goes if it lies in a string of 50 bytes that also starts in a document
-with a smaller id. Equal strings are found in three steps:
+with a smaller id. Equal strings are found in four steps:
 
 1. Every 50-byte string has an anchor, the part of 28 bytes in it with the
    least hash. Equal strings have equal anchors, so only anchors that several
    documents share are looked at further.
-2. What surrounds such an anchor is sent to the partition that owns it. There
-   the surroundings form shards; a suffix array of each shard brings equal
-   strings together, and common prefixes tell where they end. Shards of one
-   anchor are merged by binary search.
-3. The strings found earlier elsewhere become spans, which are cut out.
+2. What surrounds such an anchor is first compared by digests of 64 bits, next
+   to those of the anchor. Where they agree, all but the first are repeats.
+3. Surroundings that differ go to the partition that owns their anchor. There
+   they form shards; a suffix array of each shard brings equal strings
+   together, and common prefixes tell where they end. Shards of one anchor are
+   merged by binary search.
+4. The strings found earlier elsewhere become spans, which are cut out.
 
 What a task can decide among its own documents it does not send, so a
-passage that a third of all documents share costs one row for each task.
+passage that a third of all documents share costs one row for each batch.
 """
 
 from __future__ import annotations
@@ -33,20 +35,24 @@ CHUNK_BYTES = 1 << 20
 """Text that is searched for anchors at a time."""
 SHARD_BYTES = 4 << 20
 """Text of one suffix array."""
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 16 << 20
 """Corpus text whose anchors are compared in one group."""
-SEEN_BYTES = 64 << 20
-"""Surroundings that a task remembers of its own documents."""
 
 _LOW = np.uint64(0xFFFFFFFF)
 _ODD_A, _ODD_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _LAST = 2 ** 63 - 1
 
-_SHIPPED = "bucket long, orders array<long>, keys array<long>, counts array<int>, marks binary"
-_MARKED = "order long, key long, marks binary"
-_AROUND = "anchor long, order long, key long, start long, stop long, around binary"
+_SHIPPED = "bucket long, keys array<long>, counts array<int>, marks binary"
+_MARKED = "key long, marks binary"
+_DIGESTS = "bucket long, orders array<long>, keys array<long>, counts array<int>, digests binary"
+_COMPARED = "order long, key long, spans binary, open binary"
+_AROUND = "anchor long, order long, key long, start long, around binary"
 _SPANS = "order long, key long, start long, stop long"
 
+_DIGEST = np.dtype([("mark", "<u4"), ("digest", "<u8"), ("start", "<u4"), ("size", "u1")])
+_OPEN = np.dtype([("anchor", "<i8"), ("start", "<u4"), ("size", "u1")])
+_SPAN = np.dtype([("start", "<u4"), ("stop", "<u4")])
+
 
 def _words(text: np.ndarray) -> np.ndarray:
     """At every place the 8 bytes from there on as one number, zeros after the end."""
@@ -117,12 +123,27 @@ def _shared(marks: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return shared, order[new]
 
 
-def _by_document(docs: np.ndarray, marks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where each run of equal values starts and ends."""
+    edges = np.flatnonzero(np.r_[True, values[1:] != values[:-1], True]) if len(values) else np.zeros(1, np.int64)
+    return zip(edges[:-1].tolist(), edges[1:].tolist())
+
+
+def _by_document(docs: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(docs, kind="stable")
-    docs, marks = docs[order], marks[order]
-    new = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]]) if len(docs) else []
-    for start, end in zip(new, np.r_[new[1:], len(docs)] if len(docs) else []):
-        yield int(docs[start]), marks[start:end]
+    docs, values = docs[order], values[order]
+    for start, end in _runs(docs):
+        yield int(docs[start]), values[start:end]
+
+
+def _by_bucket(marks: np.ndarray, docs: np.ndarray, values: np.ndarray) -> Iterator[tuple]:
+    """For each bucket its number, its documents, how many values each has, and the values."""
+    buckets = (marks >> np.uint64(32)).astype(np.int64)
+    order = np.lexsort((docs, buckets))
+    buckets, docs, values = buckets[order], docs[order], values[order]
+    for start, end in _runs(buckets):
+        own, counts = np.unique(docs[start:end], return_counts=True)
+        yield int(buckets[start]), own, counts, values[start:end].tobytes()
 
 
 def _table(rows: list[tuple], names: str, types: list[pa.DataType]) -> pa.RecordBatch:
@@ -136,100 +157,163 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
 
 def _ship_anchors(buckets: int):
     """Anchors by bucket: each once for a batch. Those shared within it are known and pass by, in buckets below 0."""
-    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
+    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
 
     def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            orders, keys = batch["order"].to_numpy(), batch["key"].to_numpy()
+            keys = batch["key"].to_numpy()
             found = [(docs + at, _marks(hashes, buckets)) for at, text, lengths in _chunks(_texts(batch))
                      for docs, hashes, _, _ in [find_anchors(text, lengths)]]
             if not found:
                 continue
             docs, marks = (np.concatenate(x) for x in zip(*found))
             shared, first = _shared(marks, docs)
-            rows = [(-1 - abs(int(keys[doc]) >> 1), [orders[doc]], [keys[doc]], [len(own)], own.tobytes())
-                    for doc, own in _by_document(docs[shared], marks[shared])]
-            docs, marks = docs[first], marks[first]  # in the order of the marks, and so of the buckets
-            bucket = (marks >> np.uint64(32)).astype(np.int64)
-            new = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(bucket) else []
-            for start, end in zip(new, np.r_[new[1:], len(bucket)] if len(bucket) else []):
-                order = start + np.argsort(docs[start:end], kind="stable")
-                own, counts = np.unique(docs[order], return_counts=True)
-                rows.append((int(bucket[start]), orders[own], keys[own], counts, marks[order].astype(np.uint32).tobytes()))
+            rows = [(-1 - abs(int(keys[doc]) >> 1), [keys[doc]], [len(own)], own.tobytes())
+                    for doc, own in _by_document(docs[shared], marks[shared].astype(np.uint32))]
+            rows += [(bucket, keys[own], counts, values) for bucket, own, counts, values
+                     in _by_bucket(marks[first], docs[first], marks[first].astype(np.uint32))]
             if rows:
-                yield _table(rows, "bucket orders keys counts marks", types)
+                yield _table(rows, "bucket keys counts marks", types)
     return ship
 
 
-def _compare_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ordered by bucket: for each document the marks that another one has too."""
-    types = [pa.int64(), pa.int64(), pa.binary()]
-    names = "order key marks"
-
-    def compared(bucket: int, held: list[tuple]) -> Iterator[pa.RecordBatch]:
-        if held:
-            orders, keys, counts = (np.concatenate(x) for x in list(zip(*held))[:3])
-            marks = np.frombuffer(b"".join(row[3] for row in held), np.uint32)
-            docs = np.repeat(np.arange(len(orders)), counts)
-            shared, _ = _shared(marks, docs)
-            whole = marks[shared].astype(np.uint64) | np.uint64(bucket << 32)
-            rows = [(orders[doc], keys[doc], own.tobytes()) for doc, own in _by_document(docs[shared], whole)]
-            if rows:
-                yield _table(rows, names, types)
-
+def _in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple]]]:
+    """The rows of each bucket, which come one after the other; rows in buckets below 0 as they come."""
     last, held = None, []
     for batch in batches:
-        known = []
-        for bucket, *row in zip(*(batch[c].to_pylist() for c in ("bucket", "orders", "keys", "counts", "marks"))):
+        passing = []
+        for bucket, *row in zip(*(column.to_pylist() for column in batch.columns)):
             if bucket < 0:
-                known.append((row[0][0], row[1][0], row[3]))
+                passing.append(row)
                 continue
-            if bucket != last:
-                yield from compared(last, held)
-                last, held = bucket, []
-            held.append(tuple(np.array(x, np.int64) for x in row[:3]) + (row[3],))
-        if known:
-            yield _table(known, names, types)
-    yield from compared(last, held)
-
-
-def _surroundings(buckets: int):
-    """Documents in the order of their ids: what surrounds their shared anchors, or spans that are decided already."""
-    types = [pa.int64()] * 5 + [pa.binary()]
-
-    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[bytes, int] = {}
-        seen_bytes = 0
+            if bucket != last and held:
+                yield last, held
+                held = []
+            last = bucket
+            held.append(tuple(np.array(x, np.int64) for x in row[:-1]) + (row[-1],))
+        if passing:
+            yield -1, passing
+    if held:
+        yield last, held
+
+
+def _compare_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows ordered by bucket: for each document the marks that another one has too."""
+    for bucket, held in _in_buckets(batches):
+        if bucket < 0:
+            rows = [(row[0][0], row[2]) for row in held]
+        else:
+            keys, counts = (np.concatenate(x) for x in list(zip(*held))[:2])
+            marks = np.frombuffer(b"".join(row[2] for row in held), np.uint32)
+            docs = np.repeat(np.arange(len(keys)), counts)
+            shared, _ = _shared(marks, docs)
+            rows = [(keys[doc], own.tobytes()) for doc, own in _by_document(docs[shared], marks[shared])]
+        if rows:
+            yield _table(rows, "key marks", [pa.int64(), pa.binary()])
+
+
+def _digests(text: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A hash of each surrounding. Of its 50 to 72 bytes the first 48 and the last 24 are read, which are all."""
+    words, mixed = _words(text), (stop - start).astype(np.uint64)
+    for at in (*(start + i for i in range(0, 48, 8)), stop - 24, stop - 16, stop - 8):
+        mixed = (mixed ^ (mixed >> np.uint64(31))) * _ODD_A + words[at]
+        mixed *= _ODD_B
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def _compare_digests(marks: np.ndarray, digests: np.ndarray, orders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of each surrounding: whether a smaller id has the same; else whether another id has the anchor with a different one."""
+    repeated, still_open = np.zeros(len(marks), bool), np.zeros(len(marks), bool)
+    if len(marks):
+        by = np.lexsort((orders, digests, marks))
+        marks, digests, orders = marks[by], digests[by], orders[by]
+        other_mark = np.r_[True, marks[1:] != marks[:-1]]
+        new = other_mark | np.r_[True, digests[1:] != digests[:-1]]
+        least = orders[new][np.cumsum(new) - 1]
+        at = np.flatnonzero(other_mark)
+        several = np.minimum.reduceat(least, at) != np.maximum.reduceat(least, at)
+        repeated[by] = orders > least
+        still_open[by] = (orders == least) & several[np.cumsum(other_mark) - 1]
+    return repeated, still_open
+
+
+def _joined_spans(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Spans in any order as maximal runs."""
+    order = np.argsort(starts, kind="stable")
+    starts, stops = starts[order], np.maximum.accumulate(stops[order])
+    new = np.r_[True, starts[1:] > stops[:-1]]
+    runs = np.empty(int(new.sum()), _SPAN)
+    runs["start"], runs["stop"] = starts[new], stops[np.r_[new[1:], True]]
+    return runs
+
+
+def _span_bytes(found: np.ndarray) -> bytes:
+    starts = found["start"].astype(np.int64)
+    return _joined_spans(starts, starts + found["size"]).tobytes()
+
+
+def _ship_digests(buckets: int):
+    """Digests of what surrounds the shared anchors, by bucket. Spans decided within a batch pass by, in buckets below 0."""
+    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
+
+    def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            orders, keys = batch["order"].to_pylist(), batch["key"].to_pylist()
-            wanted = batch["marks"].to_pylist()
+            orders, keys, wanted = batch["order"].to_numpy(), batch["key"].to_numpy(), batch["marks"].to_pylist()
+            parts = []
             for at, text, lengths in _chunks(_texts(batch)):
                 docs, hashes, first, last = find_anchors(text, lengths)
-                listed = np.frombuffer(b"".join(m for doc in wanted[at:at + len(lengths)] for m in doc), np.uint64)
-                used = np.isin(_marks(hashes, buckets), listed)
-                begins = np.cumsum(lengths) - lengths
-                raw, rows = text.tobytes(), []
-                for doc, mark, a, b in zip(docs[used].tolist(), hashes[used].view(np.int64).tolist(),
-                                           first[used].tolist(), (last[used] + MATCH_BYTES).tolist()):
-                    part, order, key = raw[a:b], orders[at + doc], keys[at + doc]
-                    a, b = a - int(begins[doc]), b - int(begins[doc])
-                    earlier = seen.get(part, _LAST)
-                    if earlier < order:  # all of it stands in a document with a smaller id
-                        if rows and rows[-1][5] is None and rows[-1][2] == key and rows[-1][4] >= a:
-                            rows[-1] = (*rows[-1][:4], b, None)
-                        else:
-                            rows.append((key, order, key, a, b, None))
-                        continue
-                    if earlier == _LAST:
-                        if seen_bytes > SEEN_BYTES:
-                            seen.clear()
-                            seen_bytes = 0
-                        seen[part] = order
-                        seen_bytes += len(part) + 150
-                    rows.append((mark, order, key, a, b, part))
-                if rows:
-                    yield _table(rows, "anchor order key start stop around", types)
-    return around
+                marks = _marks(hashes, buckets)
+                # Marks come back without their bucket. An anchor let through by that costs a row and no more.
+                listed = np.frombuffer(b"".join(m for doc in wanted[at:at + len(lengths)] for m in doc), np.uint32)
+                used = np.isin(marks.astype(np.uint32), listed)
+                docs, marks, first, stop = docs[used], marks[used], first[used], last[used] + MATCH_BYTES
+                found = np.empty(len(docs), _DIGEST)
+                found["mark"], found["digest"] = marks & _LOW, _digests(text, first, stop)
+                found["start"], found["size"] = first - (np.cumsum(lengths) - lengths)[docs], stop - first
+                parts.append((docs + at, marks, found))
+            if not parts:
+                continue
+            docs, marks, found = (np.concatenate(x) for x in zip(*parts))
+            gone, _ = _compare_digests(marks, found["digest"], orders[docs])
+            rows = [(-1 - abs(int(keys[doc]) >> 1), [orders[doc]], [keys[doc]], [len(own)], _span_bytes(own))
+                    for doc, own in _by_document(docs[gone], found[gone])]
+            rows += [(bucket, orders[own], keys[own], counts, values) for bucket, own, counts, values
+                     in _by_bucket(marks[~gone], docs[~gone], found[~gone])]
+            if rows:
+                yield _table(rows, "bucket orders keys counts digests", types)
+    return ship
+
+
+def _decide_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows ordered by bucket: for each document the spans that are decided, and the surroundings still to compare."""
+    for bucket, held in _in_buckets(batches):
+        if bucket < 0:
+            rows = [(row[0][0], row[1][0], row[3], b"") for row in held]
+        else:
+            orders, keys, counts = (np.concatenate(x) for x in list(zip(*held))[:3])
+            found = np.frombuffer(b"".join(row[3] for row in held), _DIGEST)
+            docs = np.repeat(np.arange(len(orders)), counts)
+            gone, still_open = _compare_digests(found["mark"], found["digest"], orders[docs])
+            rows = [(orders[doc], keys[doc], _span_bytes(own), b"") for doc, own in _by_document(docs[gone], found[gone])]
+            left = np.empty(int(still_open.sum()), _OPEN)
+            left["anchor"] = found["mark"][still_open].astype(np.int64) | (bucket << 32)
+            left["start"], left["size"] = found["start"][still_open], found["size"][still_open]
+            rows += [(orders[doc], keys[doc], b"", own.tobytes()) for doc, own in _by_document(docs[still_open], left)]
+        if rows:
+            yield _table(rows, "order key spans open", [pa.int64(), pa.int64(), pa.binary(), pa.binary()])
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of the surroundings that are still to compare."""
+    for batch in batches:
+        rows = []
+        for order, key, text, found in zip(*(batch[c].to_pylist() for c in ("order", "key", "text", "found"))):
+            for part in found:
+                if part["order"] == order:
+                    rows += [(anchor, order, key, start, text[start:start + size])
+                             for anchor, start, size in np.frombuffer(part["open"], _OPEN).tolist()]
+        if rows:
+            yield _table(rows, "anchor order key start around", [pa.int64()] * 4 + [pa.binary()])
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -299,8 +383,8 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, begins: np.ndarray, lon
 
 def _first_orders(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """One shard: the distinct strings in order with the smallest id order of each; for all strings their place among these, and their starts."""
-    text = np.frombuffer(b"".join(row[5] for row in rows), np.uint8)
-    lengths = np.array([len(row[5]) for row in rows])
+    text = np.frombuffer(b"".join(row[4] for row in rows), np.uint8)
+    lengths = np.array([len(row[4]) for row in rows])
     ends = np.cumsum(lengths)
     order = suffix_array(text, MATCH_BYTES)
     shared = common_prefixes(text, order, ends - lengths, int(lengths.max()), MATCH_BYTES)
@@ -322,7 +406,7 @@ def _earlier_spans(rows: list[tuple]) -> Iterator[tuple]:
     shards, held, size = [], [], 0
     for row in rows:
         held.append(row)
-        size += len(row[5])
+        size += len(row[4])
         if size >= SHARD_BYTES:
             shards.append(held)
             held, size = [], 0
@@ -341,51 +425,33 @@ def _earlier_spans(rows: list[tuple]) -> Iterator[tuple]:
             same = np.flatnonzero(others[at] == strings)
             least[same] = np.minimum(least[same], theirs[at[same]])
     for shard, (_, least, string, starts) in zip(shards, found):
-        lengths = np.array([len(row[5]) for row in shard])
+        lengths = np.array([len(row[4]) for row in shard])
         of = np.repeat(np.arange(len(shard)), lengths)[starts]
         gone = least[string] < np.array([row[1] for row in shard])[of]
         of, starts = of[gone], starts[gone] - (np.cumsum(lengths) - lengths)[of[gone]]
         if len(of):
             new = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (starts[1:] != starts[:-1] + 1)])
             for row, first, last in zip(of[new].tolist(), starts[new].tolist(), starts[np.r_[new[1:], len(of)] - 1].tolist()):
-                _, order, key, at, _, _ = shard[row]
+                _, order, key, at, _ = shard[row]
                 yield order, key, at + first, at + last + MATCH_BYTES
 
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Surroundings ordered by anchor and id, and decided spans, to spans.
+    """Surroundings ordered by anchor to spans; those of one anchor stay together."""
+    def spans(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        if held and (found := list(_earlier_spans(held))):
+            yield _table(found, "order key start stop", [pa.int64()] * 4)
 
-    Equal surroundings need no suffix array: all but the first are repeats.
-    Neither does an anchor whose surroundings are all equal.
-    """
-    names, types = "order key start stop", [pa.int64()] * 4
-    held, size = [], 0
-    last, own, seen = None, [], {}
+    last, held, size = None, [], 0
     for batch in batches:
-        spans = []
-        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "order", "key", "start", "stop", "around"))):
-            anchor, order, around = row[0], row[1], row[5]
-            if around is None:
-                spans.append(row[1:5])
-                continue
-            if anchor != last:
-                if len(seen) > 1:
-                    held += own
-                    size += sum(len(r[5]) for r in own)
-                if size >= SHARD_BYTES:
-                    spans.extend(_earlier_spans(held))
-                    held, size = [], 0
-                last, own, seen = anchor, [], {}
-            if seen.setdefault(around, order) < order:
-                spans.append(row[1:5])
-            else:
-                own.append(row)
-        if spans:
-            yield _table(spans, names, types)
-    if len(seen) > 1:
-        held += own
-    if held and (spans := list(_earlier_spans(held))):
-        yield _table(spans, names, types)
+        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "order", "key", "start", "around"))):
+            if row[0] != last and size >= SHARD_BYTES:
+                yield from spans(held)
+                held, size = [], 0
+            last = row[0]
+            held.append(row)
+            size += len(row[4])
+    yield from spans(held)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -393,15 +459,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
     for batch in batches:
         rows = []
-        for doc_id, text, spans in zip(*(batch[c].to_pylist() for c in ("id", "text", "spans"))):
-            merged: list[dict] = []
-            for part in sorted(spans or [], key=lambda s: s["start"]):
-                if merged and part["start"] <= merged[-1]["stop"]:
-                    merged[-1]["stop"] = max(merged[-1]["stop"], part["stop"])
-                else:
-                    merged.append(part)
-            edges = [0, *(x for s in merged for x in (s["start"], s["stop"])), len(text)]
-            rows.append((doc_id, len(text), merged, b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))))
+        for doc_id, order, text, found, late in zip(*(batch[c].to_pylist() for c in ("id", "order", "text", "found", "late"))):
+            spans = np.frombuffer(b"".join(part["spans"] for part in found or [] if part["order"] == order), _SPAN)
+            late = np.array([(s["start"], s["stop"]) for s in late or [] if s["order"] == order], np.int64).reshape(-1, 2)
+            starts, stops = np.r_[spans["start"], late[:, 0]], np.r_[spans["stop"], late[:, 1]]
+            merged = _joined_spans(starts, stops).tolist() if len(starts) else []
+            edges = [0, *(x for s in merged for x in s), len(text)]
+            rows.append((doc_id, len(text), [{"start": a, "stop": b} for a, b in merged],
+                         b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))))
         if rows:
             yield _table(rows, "id n_bytes removed kept", [pa.int64(), pa.int64(), pa.list_(span), pa.binary()])
 
@@ -423,15 +488,18 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
     rows = docs.select(doc_id.alias("id"), F.coalesce(doc_id, F.lit(_LAST)).alias("order"),
                        F.xxhash64(doc_id, text).alias("key"), text.alias("text"))
     buckets = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
-    marked = (rows.select("order", "key", "text").mapInArrow(_ship_anchors(buckets), _SHIPPED)
+    marked = (rows.select("key", "text").mapInArrow(_ship_anchors(buckets), _SHIPPED)
               .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_compare_anchors, _MARKED)
-              .groupBy("order", "key").agg(F.collect_list("marks").alias("marks")))
-    # Both joins want the texts by the same columns, so Spark shuffles them once.
-    spans = (rows.join(marked, ["order", "key"]).sortWithinPartitions("order", "key")
-             .select("id", "order", "key", "text", "marks").mapInArrow(_surroundings(buckets), _AROUND)
-             .repartition("anchor").sortWithinPartitions("anchor", "order", "key", "start").mapInArrow(_resolve, _SPANS)
-             .groupBy("order", "key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    return (rows.join(spans, ["order", "key"], "left").select("id", "text", "spans")
+              .groupBy("key").agg(F.collect_list("marks").alias("marks")))
+    # All joins want the same columns of the texts by the same key, so Spark shuffles them once. Should
+    # two documents have the same key, their orders tell them apart.
+    found = (rows.join(marked, "key").select("id", "order", "key", "text", "marks").mapInArrow(_ship_digests(buckets), _DIGESTS)
+             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_decide_digests, _COMPARED)
+             .groupBy("key").agg(F.collect_list(F.struct("order", "spans", "open")).alias("found")))
+    late = (rows.join(found, "key").select("id", "order", "key", "text", "found").mapInArrow(_surroundings, _AROUND)
+            .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_resolve, _SPANS)
+            .groupBy("key").agg(F.collect_list(F.struct("order", "start", "stop")).alias("late")))
+    return (rows.join(found, "key", "left").join(late, "key", "left").select("id", "order", "text", "found", "late")
             .mapInArrow(_cut, "id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary")
             .withColumnRenamed("id", id_column))
 
