@@ -1,11 +1,13 @@
 """License notices found by set containment of known lines, and by name.
 
-Each line of a text is compared, as a set of words, with the lines of known
-license notices. Words are put in order of how many lines of the whole corpus
-hold them, rarest first. A line that contains enough of a template must then
-share one of the template's first words, which an equi-join finds; the sizes
-and the places of the shared word rule out most of the rest, and the full
-sets decide. All steps are DataFrame functions.
+A notice may be wrapped anywhere, so line breaks count for nothing: each text
+is cut into overlapping runs of words, which are compared, as sets, with the
+lines of known license notices. Words are put in order of how many runs of the
+whole corpus hold them, rarest first. A run that contains enough of a template
+must then share one of the template's first words, which an equi-join finds;
+the sizes and the places of the shared word rule out most of the rest. What
+decides is a stretch of the run, at most ``SPREAD`` times as long as the
+template. All steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -37,7 +39,9 @@ TEMPLATES = [
     ("unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 CONTAINMENT = 0.8
-"""Share of a template's distinct words that a line must hold."""
+"""Share of a template's distinct words that a notice must hold."""
+SPREAD = 2
+"""How many times as many words as the template a notice may take, with words put in between."""
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 """Words are runs of letters, digits and all characters beyond ASCII."""
@@ -67,58 +71,71 @@ def _phrase_starts(words: Column, phrase: str) -> Column:
     return F.when(last >= 0, F.filter(F.sequence(F.lit(0), last), stands)).otherwise(F.array().cast("array<int>"))
 
 
-def license_lines(docs: DataFrame, templates: list[tuple[str, str]] | None = None, containment: float = CONTAINMENT,
-                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every line that holds at least ``containment`` of a template's distinct words.
+def _least(words: list[str], containment: float) -> int:
+    return max(1, math.ceil(containment * len(words) - 1e-9))
+
+
+def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, containment: float = CONTAINMENT,
+                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Every run of words with a stretch that holds at least ``containment`` of a template's distinct words.
 
-    Returns the id column, ``line_no`` (from 0), ``label``, ``template`` (its
-    number) and ``containment``, one row per line and template. A null text
-    has no lines; templates without a word are ignored.
+    Returns the id column, ``run_no`` (from 0), ``label``, ``template`` (its
+    number) and ``containment``, one row per run and template. Runs overlap,
+    so a notice can be in two of them. A null text has no runs; templates
+    without a word are ignored.
     """
     spark = docs.sparkSession
     rows = [(n, label, line) for n, (label, line) in enumerate(TEMPLATES if templates is None else templates)]
     known = (spark.createDataFrame(rows, "template int, label string, line string")
-             .select("template", "label", F.array_distinct(_words(_lowered(F.col("line")))).alias("words"))
+             .select("template", "label", _words(_lowered(F.col("line"))).alias("line"))
+             .select("template", "label", F.size("line").alias("length"), F.array_distinct("line").alias("words"))
              .where("size(words) > 0").collect())
     vocabulary = sorted({word for row in known for word in row["words"]})
     if not vocabulary:
         return docs.sparkSession.createDataFrame(
-            [], f"{id_column} {docs.schema[id_column].dataType.simpleString()}, line_no int, label string, template int, containment double")
+            [], f"{id_column} {docs.schema[id_column].dataType.simpleString()}, run_no int, label string, template int, containment double")
     strings = lambda words: F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
 
-    # One pass over the texts leaves the template words of each line; all else works on those.
-    lines = stored(docs.select(F.col(id_column), F.posexplode(F.split(text_column, "\n")).alias("line_no", "line"))
-                   .select(id_column, "line_no", F.array_intersect(_words(_lowered(F.col("line"))), strings(vocabulary)).alias("held"))
-                   .where("size(held) > 0"), "license-words")
-    # How many lines hold each template word: as many rows as the templates have words.
-    held = lines.select(F.explode("held").alias("word")).groupBy("word").count().collect()
+    fewest = min(_least(row["words"], containment) for row in known)
+    # A stretch that begins in the first half of a run ends in it; the second half begins the next run.
+    half = SPREAD * max(row["length"] for row in known)
+    words = docs.select(F.col(id_column), _words(_lowered(F.col(text_column))).alias("words")).where("size(words) > 0")
+    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size("words") - 1) / half).cast("int")),
+                       lambda n: F.slice("words", n * half + 1, 2 * half))
+    # One pass over the texts leaves the runs with enough template words; all else works on those.
+    runs = stored(words.select(id_column, F.posexplode(runs).alias("run_no", "run"))
+                  .withColumn("held", F.array_intersect("run", strings(vocabulary)))
+                  .where(F.size("held") >= fewest), "license-words")
+    # How many runs hold each template word: as many rows as the templates have words.
+    held = runs.select(F.explode("held").alias("word")).groupBy("word").count().collect()
     counts = {row["word"]: row["count"] for row in held}
     ordered = sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
     index = []
     for row in known:
         words = [word for word in ordered if word in row["words"]]
-        least = max(1, math.ceil(containment * len(words) - 1e-9))
-        index += [(word, at, len(words), least, row["template"], row["label"], words)
+        least = _least(words, containment)
+        index += [(word, at, len(words), least, SPREAD * row["length"], row["template"], row["label"], words)
                   for at, word in enumerate(words[:len(words) - least + 1])]
-    fewest = min(entry[3] for entry in index)
     prefixes = F.array(*[F.struct(F.lit(word).alias("word"), F.lit(at).alias("at"), F.lit(size).alias("size"),
-                                  F.lit(least).alias("least"), F.lit(template).alias("template"),
+                                  F.lit(least).alias("least"), F.lit(span).alias("span"), F.lit(template).alias("template"),
                                   F.lit(label).alias("label"), strings(words).alias("words"))
-                         for word, at, size, least, template, label, words in index])
+                         for word, at, size, least, span, template, label, words in index])
     # Built from a literal, the index has the size of the templates, and Spark knows it.
     prefixes = spark.range(1).select(F.inline(prefixes))
 
-    sets = (lines.where(F.size("held") >= fewest)
-            .select(id_column, "line_no", F.array_intersect(strings(ordered), F.col("held")).alias("held")))
-    places = sets.select(id_column, "line_no", "held", F.posexplode(F.slice("held", F.lit(1), F.size("held") - fewest + 1))
+    sets = runs.select(id_column, "run_no", "run", F.array_intersect(strings(ordered), F.col("held")).alias("held"))
+    places = sets.select(id_column, "run_no", "run", "held", F.posexplode(F.slice("held", F.lit(1), F.size("held") - fewest + 1))
                          .alias("held_at", "word"))
-    shared = F.size(F.array_intersect("held", "words"))
+    stretches = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("run") - F.col("span") + 1)),
+                            lambda at: F.slice("run", at, F.col("span")))
+    shared = F.array_max(F.transform(stretches, lambda stretch: F.size(F.array_intersect(stretch, F.col("words")))))
     return (places.join(F.broadcast(prefixes), "word")
             .where(F.size("held") >= F.col("least"))
             .where(F.least(F.col("size") - F.col("at"), F.size("held") - F.col("held_at")) >= F.col("least"))
+            .where(F.size(F.array_intersect("held", "words")) >= F.col("least"))
             .withColumn("shared", shared).where("shared >= least")
-            .select(id_column, "line_no", "label", "template", (F.col("shared") / F.col("size")).alias("containment"))
+            .select(id_column, "run_no", "label", "template", (F.col("shared") / F.col("size")).alias("containment"))
             .distinct())
 
 
@@ -130,7 +147,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     lower-cased. Returns one row per id: ``n_words``, ``n_base`` (places where
     a license is named), ``first_word`` and ``last_word`` (the smallest and
     largest such place, words from 0; else null), ``base_labels`` and
-    ``labels`` (with those of ``license_lines``; distinct, sorted, joined by
+    ``labels`` (with those of ``license_notices``; distinct, sorted, joined by
     commas, empty if none) and ``score`` (1 where a license is named, else the
     highest containment of a notice, else 0).
 
@@ -147,7 +164,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
         .withColumn("places", F.concat(*[f"at.{label}" for label in PHRASES.values()]))
         .withColumn("base", F.array_compact(F.array(*[
             F.when(F.size(f"at.{label}") > 0, F.lit(label)) for label in PHRASES.values()]))))
-    notices = (license_lines(docs, templates, containment, id_column, text_column)
+    notices = (license_notices(docs, templates, containment, id_column, text_column)
                .groupBy(id_column).agg(F.collect_set("label").alias("found"), F.max("containment").alias("containment")))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return (places.join(notices, id_column, "left")

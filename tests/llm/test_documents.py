@@ -129,6 +129,15 @@ def test_licenses(named, texts):
     assert (got[15].n_words, got[15].labels, got[15].first_word, got[15].score) == (0, "", None, 0.0)
 
 
+def test_license_notices_wrapped_anywhere(spark):
+    # Made-up documents around the words of a real notice.
+    words = "Permission is hereby granted, free of charge, to any person obtaining a copy".split()
+    texts = [" ".join(words[:at]) + "\n" + " ".join(words[at:]) for at in range(1, len(words))]
+    texts += ["\n# ".join(words)] + ["other " * n + "\n".join(words) + " more" * n for n in (20, 27, 28, 40, 55)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in scan_licenses(docs).collect()] == ["mit"] * len(texts)
+
+
 def test_packing(named, texts):
     from tokenizers import Tokenizer
 
