@@ -7,7 +7,8 @@ whole corpus hold them, rarest first. A run that contains enough of a template
 must then share one of the template's first words, which an equi-join finds;
 the sizes and the places of the shared word rule out most of the rest. What
 decides is a stretch of the run, at most ``SPREAD`` times as long as the
-template. All steps are DataFrame functions.
+template, which must also hold what tells the license from others. All steps
+are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -22,21 +23,33 @@ from geoincidents.sources.tables import read_table
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+
+def _named(name: str) -> str:
+    return rf"\b(under (the |an? )?{name}|{name} (\w+ ){{0,3}}license)\b"
+
+
 TEMPLATES = [
-    # Label, and a line that notices of this license hold.
-    ("mit", "Released under the MIT License."),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl", "This program is free software: you can redistribute it and/or modify"),
-    ("gpl", "it under the terms of the GNU General Public License as published by"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    # Label, a line that notices of this license hold, and a pattern of what tells them from those of
+    # other licenses. It is searched in lower-case words with one space between them.
+    ("mit", "Released under the MIT License.", _named("mit")),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy", ""),
+    ("apache", "Licensed under the Apache License, Version 2.0", _named("apache")),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3.", r"\b(general public|gnu|a?gpl)\b"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify", ""),
+    ("gpl", "it under the terms of the GNU General Public License as published by", r"\b(general public|gnu|a?gpl)\b"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without", ""),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public", r"\bmozilla\b"),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License",
+     r"\battribution (?!non|share|no ?deriv)\w"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+     r"\battribution (non ?commercial )?share ?alike\b"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+     r"\battribution non ?commercial\b"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0.", r"\bby nc\b"),
+    ("unlicense", "This is free and unencumbered software released into the public domain.", ""),
+    ("bsd", "Released under the BSD License.", _named("bsd")),
+    ("cc-by", "Licensed under CC BY 4.0.", r"\bcc by (?!(nc|sa|nd)\b)\w"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0.", r"\bby (nc )?sa\b"),
 ]
 CONTAINMENT = 0.8
 """Share of a template's distinct words that a notice must hold."""
@@ -75,9 +88,9 @@ def _least(words: list[str], containment: float) -> int:
     return max(1, math.ceil(containment * len(words) - 1e-9))
 
 
-def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, containment: float = CONTAINMENT,
+def license_notices(docs: DataFrame, templates: list[tuple[str, ...]] | None = None, containment: float = CONTAINMENT,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every run of words with a stretch that holds at least ``containment`` of a template's distinct words.
+    """Every run of words with a stretch that holds at least ``containment`` of a template's distinct words and its pattern.
 
     Returns the id column, ``run_no`` (from 0), ``label``, ``template`` (its
     number) and ``containment``, one row per run and template. Runs overlap,
@@ -85,10 +98,11 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     without a word are ignored.
     """
     spark = docs.sparkSession
-    rows = [(n, label, line) for n, (label, line) in enumerate(TEMPLATES if templates is None else templates)]
-    known = (spark.createDataFrame(rows, "template int, label string, line string")
-             .select("template", "label", _words(_lowered(F.col("line"))).alias("line"))
-             .select("template", "label", F.size("line").alias("length"), F.array_distinct("line").alias("words"))
+    # The pattern can be left out.
+    rows = [(n, label, line, "".join(mark)) for n, (label, line, *mark) in enumerate(TEMPLATES if templates is None else templates)]
+    known = (spark.createDataFrame(rows, "template int, label string, line string, mark string")
+             .select("template", "label", "mark", _words(_lowered(F.col("line"))).alias("line"))
+             .select("template", "label", "mark", F.size("line").alias("length"), F.array_distinct("line").alias("words"))
              .where("size(words) > 0").collect())
     vocabulary = sorted({word for row in known for word in row["words"]})
     if not vocabulary:
@@ -115,12 +129,12 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     for row in known:
         words = [word for word in ordered if word in row["words"]]
         least = _least(words, containment)
-        index += [(word, at, len(words), least, SPREAD * row["length"], row["template"], row["label"], words)
+        index += [(word, at, len(words), least, SPREAD * row["length"], row["template"], row["label"], row["mark"], words)
                   for at, word in enumerate(words[:len(words) - least + 1])]
     prefixes = F.array(*[F.struct(F.lit(word).alias("word"), F.lit(at).alias("at"), F.lit(size).alias("size"),
                                   F.lit(least).alias("least"), F.lit(span).alias("span"), F.lit(template).alias("template"),
-                                  F.lit(label).alias("label"), strings(words).alias("words"))
-                         for word, at, size, least, span, template, label, words in index])
+                                  F.lit(label).alias("label"), F.lit(mark).alias("mark"), strings(words).alias("words"))
+                         for word, at, size, least, span, template, label, mark, words in index])
     # Built from a literal, the index has the size of the templates, and Spark knows it.
     prefixes = spark.range(1).select(F.inline(prefixes))
 
@@ -129,7 +143,10 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
                          .alias("held_at", "word"))
     stretches = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("run") - F.col("span") + 1)),
                             lambda at: F.slice("run", at, F.col("span")))
-    shared = F.array_max(F.transform(stretches, lambda stretch: F.size(F.array_intersect(stretch, F.col("words")))))
+    # Enough shared words make a candidate; the word that two licenses differ in may be the missing one.
+    marked = F.filter(stretches, lambda stretch: (F.size(F.array_intersect(stretch, F.col("words"))) >= F.col("least"))
+                      & F.regexp_like(F.array_join(stretch, " "), F.col("mark")))
+    shared = F.array_max(F.transform(marked, lambda stretch: F.size(F.array_intersect(stretch, F.col("words")))))
     return (places.join(F.broadcast(prefixes), "word")
             .where(F.size("held") >= F.col("least"))
             .where(F.least(F.col("size") - F.col("at"), F.size("held") - F.col("held_at")) >= F.col("least"))
@@ -139,7 +156,7 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
             .distinct())
 
 
-def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, containment: float = CONTAINMENT,
+def scan_licenses(docs: DataFrame, templates: list[tuple[str, ...]] | None = None, containment: float = CONTAINMENT,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """License labels of every document, by name and by notice.
 

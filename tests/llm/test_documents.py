@@ -138,6 +138,20 @@ def test_license_notices_wrapped_anywhere(spark):
     assert [r.labels for r in scan_licenses(docs).collect()] == ["mit"] * len(texts)
 
 
+def test_license_notices_that_differ_in_one_word(spark):
+    full = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
+    # Made-up documents with the wording of real notices.
+    want = {"Licensed under CC BY 4.0.": "cc-by", "Licensed under CC BY-NC 4.0.": "cc-by-nc", "Licensed under CC BY-SA 4.0.": "cc-by-sa",
+            "Released under the BSD License.": "bsd", "Released under the MIT License.": "mit", "Released under the MIT": "mit",
+            "Licensed under the Eclipse License, Version 2.0": "", full.format(""): "cc-by",
+            full.format("-ShareAlike"): "cc-by-sa", full.format("-NonCommercial"): "cc-by-nc",
+            "\n".join([full.format("-NonCommercial")] * 3): "cc-by-nc",
+            full.format("") + ".\n" + full.format("-NonCommercial"): "cc-by,cc-by-nc"}
+    docs = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in scan_licenses(docs).collect()}
+    assert {text: got[i] for i, text in enumerate(want)} == want
+
+
 def test_packing(named, texts):
     from tokenizers import Tokenizer
 
