@@ -22,6 +22,7 @@ import os
 import struct
 import uuid
 import zipfile
+import zlib
 from dataclasses import dataclass
 from typing import Iterator
 
@@ -274,6 +275,29 @@ def decode_records(shp: bytes, shx: bytes, dbf: bytes, start: int, stop: int) ->
         yield (*values, geometry)
 
 
+def shape_index(shp: bytes) -> bytes:
+    """The index file of a set, made from the lengths in its shape file."""
+    records, at = [], 100
+    while at + 8 <= len(shp):
+        (words,) = struct.unpack_from(">i", shp, at + 4)
+        records.append(struct.pack(">2i", at // 2, words))
+        at += 8 + 2 * words
+    return bytes(100) + b"".join(records)
+
+
+def unpack_set(archive: bytes) -> dict[str, bytes]:
+    """The members of a zipped set by lower-case extension, each read whole; fails with ValueError."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(archive)) as z:
+            members = {name.rsplit(".", 1)[-1].lower(): z.read(name) for name in z.namelist()}
+    except (zipfile.BadZipFile, zlib.error, EOFError) as broken:
+        raise ValueError(f"cannot be unpacked: {broken}") from broken
+    for ext in ("shp", "dbf"):
+        if ext not in members:
+            raise ValueError(f"has no .{ext} file")
+    return members
+
+
 def record_count(shx_size: int) -> int:
     return (shx_size - 100) // 8
 

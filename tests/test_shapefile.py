@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 
+from geoincidents.plans.zone_layer import scan_zone_archives, summarise_layer
 from geoincidents.sources.shapefile import ShapefileError, read_shapefile, write_shapefile
 
 
@@ -73,3 +74,13 @@ def test_long_names_cut_and_collisions_fail(spark):
     with pytest.raises(Exception):
         write_shapefile(clash, os.path.join(tempfile.mkdtemp(prefix="shp-"), "t"), files=1)
     assert issubclass(ShapefileError, ValueError)
+
+
+def test_stored_archives_hold_every_zone(spark, small_dir):
+    shapes, unreadable = scan_zone_archives(spark.read.parquet(f"{small_dir}/zone_layer_files.parquet"))
+    got = {r.ZIPCode: (r.land_area, r.parts, r.vertices, r.min_x, r.max_y) for r in shapes.collect()}
+    layer = spark.read.parquet(f"{small_dir}/zone_boundaries.parquet")
+    land = {r.ZCTA5CE10: r.ALAND10 for r in layer.collect()}
+    want = {r.ZIPCode: (land[r.ZIPCode], r.parts, r.vertices, r.min_x, r.max_y) for r in summarise_layer(layer).collect()}
+    assert {code: got.get(code) for code in want} == want and len(got) > len(want)
+    assert [r.reason.startswith("cannot be unpacked") for r in unreadable.collect()] == [True]
