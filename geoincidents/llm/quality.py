@@ -3,8 +3,8 @@
 Good texts are known by their labels, bad ones are not: the rest of the
 corpus is a mixture of both. The classifier, a small neural network over
 measures of a text's characters, words and lines, minimises the non-negative
-unbiased risk of positive-unlabelled learning, for which it needs the share
-of good texts in the mixture.
+unbiased risk of positive-unlabelled learning. The share of good texts in the
+mixture, which that needs, is estimated from the same two kinds of texts.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType
 
 from geoincidents.sources.tables import read_table
 
@@ -25,6 +24,7 @@ SAMPLE_ROWS = 12_000
 """Rows of each kind, trusted and unlabelled, on which the classifier is fitted at most."""
 HIDDEN = 24
 STEPS = 1500
+PRIOR_STEPS = 500
 STEP_SIZE = 0.01
 PRIOR_MARGIN = 0.02
 """The estimated share of good texts stays this far from 0 and 1."""
@@ -125,6 +125,30 @@ def fit_nonnegative_pu(positive: np.ndarray, unlabelled: np.ndarray, prior: floa
     return QualityModel(mean, spread, weights[0], weights[1], weights[2], float(weights[3][0]), prior)
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, seed: int = 7) -> float:
+    """The share of good texts among the unlabelled ones, at most.
+
+    A network tells both kinds apart on one half of the rows. On the other
+    half, some part of the good texts scores above any given score, and the
+    same part of those hidden in the mixture does. The part of the mixture
+    above it divided by that of the good texts is thus never below their
+    share, and meets it where no bad text scores as high. The least ratio
+    counts, with a margin for few rows.
+    """
+    draw = np.random.default_rng(seed)
+    positive, unlabelled = draw.permutation(positive), draw.permutation(unlabelled)
+    a, b = len(positive) // 2, len(unlabelled) // 2
+    if not a or not b:
+        return 0.5
+    network = fit_nonnegative_pu(positive[:a], unlabelled[:b], 0.5, steps=PRIOR_STEPS, seed=seed)
+    good, mixed = np.sort(network.score(positive[a:])), np.sort(network.score(unlabelled[b:]))
+    above = 1 - np.arange(len(good)) / len(good)
+    mixed_above = 1 - np.searchsorted(mixed, good) / len(mixed)
+    margin = np.sqrt(np.log(40) / 2 / len(good)) + np.sqrt(np.log(40) / 2 / len(mixed))
+    best = np.argmin((mixed_above + margin) / above)
+    return float(min(1.0, mixed_above[best] / above[best]))
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [text_measures(text).tolist() for text in batch["text"].to_pylist()]
@@ -137,21 +161,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, prior: float | None = None,
 
     About ``sample_rows`` of the rows marked good and as many of the whole
     table, taken without their labels, are used at most; hashes choose them,
-    so a rerun fits the same model. ``prior`` is the share of good texts; left out,
-    it is estimated as their share among all labelled rows, which presumes
-    that labels were given to a random part of the corpus. Without any good
-    row the model scores every text 0.5.
+    so a rerun fits the same model. ``prior`` is the share of good texts; left
+    out, it is estimated from the rows used. Rows marked bad are never looked
+    up. Without any good row the model scores every text 0.5.
     """
-    labels = labels.where(F.col(id_column).isNotNull() & F.col("quality").isin(0, 1)).groupBy(id_column).agg(
-        F.max("quality").alias("quality"))
-    n_good, n_bad = labels.agg(F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)).first()
-    n_rows = docs.count()
+    trusted = labels.where(F.col(id_column).isNotNull() & (F.col("quality") == 1)).select(id_column).distinct()
+    n_good, n_rows = trusted.count(), docs.count()
     if not n_good or not n_rows:
         empty = np.zeros((N_MEASURES, 1))
         return QualityModel(np.zeros(N_MEASURES), np.ones(N_MEASURES), empty, np.zeros(1), np.zeros(1), 0.0, 0.5)
-    if prior is None:
-        prior = n_good / (n_good + n_bad)
-    prior = min(max(prior, PRIOR_MARGIN), 1 - PRIOR_MARGIN)
 
     def part(of: int, salt: int) -> Column:
         draw = F.pmod(F.xxhash64(F.lit(salt), F.col(id_column)), F.lit(1_000_000))
@@ -159,26 +177,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, prior: float | None = None,
 
     text = F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text")
     # The sample bounds what is sent to the tasks.
-    sample = F.broadcast(labels.where((F.col("quality") == 1) & part(n_good, 1)).select(id_column))
+    sample = F.broadcast(trusted.where(part(n_good, 1)))
     good = docs.join(sample, id_column, "left_semi")
     chosen = good.select(F.lit(1).alias("quality"), text).union(
         docs.where(part(n_rows, 2)).select(F.lit(0).alias("quality"), text))
     measured = chosen.mapInArrow(_measure, "quality int, measures array<double>").toPandas()
     measures = np.array(measured["measures"].tolist()).reshape(-1, N_MEASURES)
-    trusted = measured["quality"].to_numpy() == 1
-    return fit_nonnegative_pu(measures[trusted], measures[~trusted], prior)
-
-
-def _score(model: QualityModel, threshold: float):
-    """Replace the last column, a text, by its score and the decision."""
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.columns[-1].to_pylist()
-            scores = model.score(np.array([text_measures(text or "") for text in texts]).reshape(-1, N_MEASURES))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
-                [*batch.schema.names[:-1], "score", "predicted"])
-    return score
+    good = measured["quality"].to_numpy() == 1
+    if prior is None:
+        prior = estimate_prior(measures[good], measures[~good])
+    return fit_nonnegative_pu(measures[good], measures[~good], min(max(prior, PRIOR_MARGIN), 1 - PRIOR_MARGIN))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD,
@@ -186,12 +194,16 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     """The input's rows with ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on, else 0).
 
     Input columns of these two names are replaced. A null text is scored as
-    an empty one, and repeated rows stay repeated.
+    an empty one, repeated rows stay repeated, and an empty table stays empty.
     """
-    columns = [c for c in docs.columns if c not in ("score", "predicted")]
-    measured = docs.select(*columns, F.col(text_column).cast("string").alias("_measured"))
-    schema = docs.select(*columns).schema.add("score", DoubleType()).add("predicted", IntegerType())
-    return measured.mapInArrow(_score(model, threshold), schema)
+    def score(texts: pa.Array) -> pa.Array:
+        measures = [text_measures(text.as_py() or "") for text in texts]
+        return pa.array(model.score(np.array(measures).reshape(-1, N_MEASURES)))
+
+    # Only the text goes to Python, and only its score comes back.
+    scored = F.arrow_udf(score, "double")(F.col(text_column).cast("string"))
+    return (docs.select(*(F.col(c) for c in docs.columns if c not in ("score", "predicted")), scored.alias("score"))
+            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
 
 
 def held_out(doc_id: Column) -> Column:
