@@ -1,12 +1,13 @@
 """Byte-level BPE encoding and decoding with a finite-state transducer.
 
 The merges of a vocabulary are compiled into a transducer that reads a word's
-bytes once, from left to right. Two facts make that possible. A sequence of
-tokens is the BPE encoding of its bytes exactly if each two neighbours are
-that of theirs. And the next token can only start where the bytes since then
-begin some token, so after a bounded lookahead all encodings still possible
-agree on the tokens before. A state holds the last token written and the bytes
-read since; states and moves are made when a text first needs them.
+bytes once, from left to right. A state stands for all tokens that may be under
+way, which the longest one determines; states and moves are made when a text
+first needs them. At each place exactly one of the tokens that end there can
+be the last of an encoding: a sequence of tokens is the BPE encoding of its
+bytes if each two neighbours are that of theirs. Tokens under way reach back
+only so far, so after a bounded lookahead all of them agree on the tokens
+before, and these are written.
 
 Decoding feeds the tokens' bytes, part by part, to an incremental UTF-8
 decoder, which keeps an unfinished character for the next part.
@@ -18,6 +19,7 @@ import base64
 import codecs
 import functools
 import os
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,12 +32,14 @@ from geoincidents.sources.tables import read_table
 
 # How the rank files' public vocabularies cut a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 """Encoded words that a worker keeps; then it starts anew."""
-MOST_STATES = 400_000
-"""States that a transducer keeps; then it starts anew."""
-BATCH_BYTES = 16 << 20
-"""Token ids that are handed back at a time."""
+MOST_PAIRS = 1_000_000
+"""Pairs of neighbours that a transducer remembers; then it starts anew."""
+LOOKAHEAD = 256
+"""Bytes after which the tokens that are certain are written. Shorter words are written at their end."""
+BATCH_BYTES = 4 << 20
+"""Ids or texts that are handed back at a time."""
 DECODED_TOKENS = 1 << 16
 """Tokens that are decoded at a time."""
 
@@ -50,27 +54,20 @@ NEVER = 1 << 40
 
 
 class Transducer:
-    """Encodes words by the ranks of their tokens; every single byte must be a token.
-
-    A state is a number. ``states`` has what it stands for: the token written
-    last, the bytes since then, for each place in these the token that ends
-    there, and the open places, from which alone a later token can start or
-    go on.
-    """
+    """Encodes words by the ranks of their tokens; every single byte must be a token."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.begin = max(self.tokens) + 1
+        """Stands before the first token of a word."""
+        self.tokens[self.begin] = b""
         self.begun = {token[:n] for token in ranks for n in range(1, len(token))}
         self.merges: dict[bytes, tuple[list[int], list[bytes], list[bytes]]] = {b"": ([NEVER], [b""], [b""])}
-        self._start_anew()
-
-    def _start_anew(self) -> None:
-        self.neighbours: dict[tuple[bytes, bytes], bool] = {}
-        self.states: list[tuple] = [(b"", b"", (b"",), (0,))]
-        self.numbers = {(b"", b""): 0}
-        self.moves: dict[int, int] = {}
-        self.written: dict[int, tuple[int, ...]] = {}
-        self.rest: dict[int, tuple[int, ...]] = {}
+        self.neighbours: dict[int, bool] = {}
+        self.states = [b""]
+        self.numbers = {b"": 0}
+        self.moves: dict[int, tuple[int, tuple[tuple[int, int], ...]]] = {}
 
     def _merges(self, token: bytes) -> tuple[list[int], list[bytes], list[bytes]]:
         """How a token's bytes merge by themselves: before each merge its rank, the first part and the last one.
@@ -94,87 +91,81 @@ class Transducer:
 
     def _follows(self, before: bytes, token: bytes) -> bool:
         """Whether merging the bytes of both gives these two tokens; ``before`` is empty at the beginning of a word."""
-        known = self.neighbours.get((before, token))
-        if known is None:
-            left, _, ends = self._merges(before)
-            right, starts, _ = self._merges(token)
-            i = j = 0
-            while True:
-                # Both sides merge by themselves until a pair across their border comes first.
-                across = self.ranks.get(ends[i] + starts[j], NEVER) if before else NEVER
-                if across < left[i] and across <= right[j]:
-                    known = False
-                    break
-                if left[i] == right[j] == NEVER:
-                    known = ends[i] == before and starts[j] == token
-                    break
-                if left[i] <= right[j]:
-                    i += 1
-                else:
-                    j += 1
-            self.neighbours[before, token] = known
-        return known
-
-    def _ids(self, ends: tuple[bytes, ...], at: int) -> tuple[int, ...]:
+        left, _, ends = self._merges(before)
+        right, starts, _ = self._merges(token)
+        i = j = 0
+        while True:
+            # Both sides merge by themselves until a pair across their border comes first.
+            across = self.ranks.get(ends[i] + starts[j], NEVER) if before else NEVER
+            if across < left[i] and across <= right[j]:
+                return False
+            if left[i] == right[j] == NEVER:
+                return ends[i] == before and starts[j] == token
+            if left[i] <= right[j]:
+                i += 1
+            else:
+                j += 1
+
+    def _move(self, state: int, byte: int) -> tuple[int, tuple[tuple[int, int], ...]]:
+        """Make the move from a state by a byte: the next state, and the length and id of each token that can end here."""
+        read = self.states[state] + bytes((byte,))
+        ended = tuple((len(read) - at, self.ranks[read[at:]]) for at in range(len(read)) if read[at:] in self.ranks)
+        under_way = next((read[at:] for at in range(len(read)) if read[at:] in self.begun), b"")
+        if under_way not in self.numbers:
+            self.numbers[under_way] = len(self.states)
+            self.states.append(under_way)
+        move = self.moves[state << 8 | byte] = self.numbers[under_way], ended
+        return move
+
+    def _certain(self, state: int, ends: list[int]) -> int:
+        """The last place that lies on the way to every place where a token under way can have started."""
+        read, last = self.states[state], len(ends) - 1
+        settled = last
+        for length in range(1, len(read) + 1):
+            at = last - length
+            if read[-length:] in self.begun:
+                while at != settled:
+                    if at > settled:
+                        at -= len(self.tokens[ends[at]])
+                    else:
+                        settled -= len(self.tokens[ends[settled]])
+        return settled
+
+    def _written(self, ends: list[int], at: int) -> list[int]:
         """The ids of the tokens on the way to a place."""
         ids = []
         while at:
-            ids.append(self.ranks[ends[at]])
-            at -= len(ends[at])
-        return tuple(ids[::-1])
-
-    def _move(self, state: int, byte: int) -> int:
-        """Make the move from a state by a byte: the next state, and the ids that are certain by then."""
-        last, tail, ends, places = self.states[state]
-        tail += bytes((byte,))
-        still_open, token = [], b""
-        for at in places:
-            part = tail[at:]
-            if part in self.begun:
-                still_open.append(at)
-            if not token and part in self.ranks and self._follows(ends[at] or last, part):
-                token = part
-        ends += (token,)
-        still_open.append(len(tail))
-        # What leads to all open places is certain: walk back from each to where their ways meet.
-        settled = still_open[0]
-        for at in still_open:
-            while at != settled:
-                if at > settled:
-                    at -= len(ends[at])
-                else:
-                    settled -= len(ends[settled])
-        if settled:
-            self.written[state << 8 | byte] = self._ids(ends, settled)
-            last, tail = ends[settled], tail[settled:]
-        found = self.numbers.get((last, tail))
-        if found is None:
-            found = self.numbers[last, tail] = len(self.states)
-            self.states.append((last, tail, (b"",) + ends[settled + 1:], tuple([at - settled for at in still_open])))
-        self.moves[state << 8 | byte] = found
-        return found
+            ids.append(ends[at])
+            at -= len(self.tokens[ends[at]])
+        return ids[::-1]
 
     def encode(self, word: bytes) -> list[int]:
         """The ids of a word of any length, in time proportional to it."""
         whole = self.ranks.get(word)
         if whole is not None:
             return [whole]
-        if len(self.states) > MOST_STATES:
-            self._start_anew()
+        if len(self.neighbours) > MOST_PAIRS:
+            self.neighbours.clear()
+        moves, neighbours = self.moves, self.neighbours
         ids: list[int] = []
-        state, moves, written = 0, self.moves, self.written
+        state, ends = 0, [self.begin]  # for each place since the last token written the token that ends there
         for byte in word:
-            move = state << 8 | byte
-            state = moves.get(move)
-            if state is None:
-                state = self._move(move >> 8, byte)
-            if move in written:
-                ids += written[move]
-        if state not in self.rest:
-            _, tail, ends, _ = self.states[state]
-            self.rest[state] = self._ids(ends, len(tail))
-        ids += self.rest[state]
-        return ids
+            state, ended = moves.get(state << 8 | byte) or self._move(state, byte)
+            for length, token in ended:
+                if length <= len(ends):
+                    pair = ends[-length] << 32 | token
+                    follows = neighbours.get(pair)
+                    if follows is None:
+                        before = self.tokens[ends[-length]]
+                        follows = neighbours[pair] = self._follows(before, self.tokens[token])
+                    if follows:
+                        ends.append(token)
+                        break
+            if len(ends) > LOOKAHEAD:
+                settled = self._certain(state, ends)
+                ids += self._written(ends, settled)
+                del ends[:settled]
+        return ids + self._written(ends, len(ends) - 1)
 
 
 @functools.lru_cache(maxsize=1)
@@ -193,7 +184,8 @@ def _encode(rank_file: bytes, pattern: str):
             if len(known) > CACHED_WORDS:
                 known.clear()
             for word in set(words).difference(known):
-                known[word] = np.array(transducer.encode(word.encode()), "<u4").tobytes()
+                found = transducer.encode(word.encode())
+                known[word] = struct.pack(f"<{len(found)}I", *found)
             return b"".join(map(known.__getitem__, words))
 
         for batch in batches:
@@ -234,12 +226,16 @@ def _decode(rank_file: bytes):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in parse_ranks(rank_file).items()}
         for batch in batches:
-            texts = []
-            for ids in batch["ids"]:
-                found = np.frombuffer(ids.as_py() or b"", "<u4")
+            start, size, out = 0, 0, []
+            for at in range(batch.num_rows):
+                found = np.frombuffer(batch["ids"][at].as_py() or b"", "<u4")
                 parts = (found[at:at + DECODED_TOKENS] for at in range(0, len(found), DECODED_TOKENS))
-                texts.append("".join(decode_parts(parts, tokens)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+                out.append("".join(decode_parts(parts, tokens)))
+                size += len(out[-1])
+                if size >= BATCH_BYTES or at == batch.num_rows - 1:
+                    yield pa.RecordBatch.from_arrays([*batch.slice(start, len(out)).columns, pa.array(out, pa.string())],
+                                                     [*batch.schema.names, "text"])
+                    start, size, out = at + 1, 0, []
     return decode
 
 
