@@ -36,10 +36,10 @@ CHUNK_BYTES = 1 << 20
 """Text that is cut into words at a time."""
 CODED_WORDS = 4096
 """Words of a stored row; only a longer document makes a larger one."""
-COUNTED_WORDS = 2_000_000
+COUNTED_WORDS = 1_000_000
 """Words whose phrases are counted together before they are sent."""
-CACHED_WORDS = 1_000_000
-HELD_PHRASES = 500_000
+CACHED_WORDS = 200_000
+HELD_PHRASES = 200_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BUCKET = 1 << 15  # bits of one row of Spark's bitmaps
