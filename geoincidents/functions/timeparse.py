@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 REPORT_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
-REPORT_TIME_TEXT = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AP]M$"
+REPORT_TIME_TEXT = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AP]M\z"
 REPORT_DAY_FORMAT = "%m/%d/%Y"
 
 

@@ -43,8 +43,8 @@ def arrest_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
                                              clf.in_test("ID").alias("in_test"))
 
 
-def _scored_test_rows(spark: SparkSession, data_dir: str):
-    rows = _labelled(spark, data_dir).withColumn("in_test", clf.in_test("ID"))
+def _scored_test_rows(prepared: DataFrame):
+    rows = clf.labelled_rows(prepared).withColumn("in_test", clf.in_test("ID"))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     fitted = clf.fit(rows.where(~F.col("in_test")))
     scored = fitted.model.transform(rows.where(F.col("in_test")))
@@ -53,9 +53,9 @@ def _scored_test_rows(spark: SparkSession, data_dir: str):
     return fitted, scored
 
 
-def arrest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on about 80% of incidents; held-out confusion counts, precision and recall."""
-    fitted, scored = _scored_test_rows(spark, data_dir)
+def held_out_metrics(prepared: DataFrame) -> DataFrame:
+    """Train on about 80% of the prepared incidents; held-out confusion counts, precision and recall."""
+    fitted, scored = _scored_test_rows(prepared)
     metrics = clf.confusion(scored, fitted.index_of(clf.POSITIVE))
     return metrics.select(
         (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("test_rows"),
@@ -63,9 +63,14 @@ def arrest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(fitted.train_seconds).alias("train_seconds"))
 
 
+def arrest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out metrics of the classifier on the stored incidents."""
+    return held_out_metrics(prepared_rows(spark, data_dir))
+
+
 def arrest_prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten held-out rows, first by incident id, with true and predicted labels."""
-    _, scored = _scored_test_rows(spark, data_dir)
+    _, scored = _scored_test_rows(prepared_rows(spark, data_dir))
     return (scored.orderBy("ID", "UpdatedOn", "ZIPCode", "CaseNumber", "PrimaryType", "Description")
             .limit(PREVIEW_ROWS)
             .select("PrimaryType", "Description", "Arrest", "label", "prediction"))
@@ -73,6 +78,6 @@ def arrest_prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrest_metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out confusion counts, precision and recall per offense category."""
-    fitted, scored = _scored_test_rows(spark, data_dir)
+    fitted, scored = _scored_test_rows(prepared_rows(spark, data_dir))
     return clf.confusion(scored, fitted.index_of(clf.POSITIVE), ["PrimaryType"]).select(
         "PrimaryType", "tp", "fp", "fn", "tn", "precision", "recall")

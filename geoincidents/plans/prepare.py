@@ -16,6 +16,8 @@ from geoincidents.sources import tables
 from geoincidents.sources.incidents import PREPARED_COLUMNS, type_incidents
 from geoincidents.sources.sinks import read_prepared, write_prepared
 
+PREPARED_TABLE = "prepared_incidents"
+
 
 def prepare(raw: DataFrame, zones: DataFrame | ZoneIndex, keep: list[str] | None = None) -> DataFrame:
     """Typed report rows joined to each zone containing their point (22 columns).
@@ -30,7 +32,13 @@ def prepare(raw: DataFrame, zones: DataFrame | ZoneIndex, keep: list[str] | None
 
 
 def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared rows of the extract and layer stored in ``data_dir`` (lazy)."""
+    """Prepared rows of the extract and layer stored in ``data_dir``.
+
+    If the folder has them as ``prepared_incidents.parquet``, written by
+    ``run_prepare``, reports scan that table; otherwise zones are matched anew.
+    """
+    if tables.has_table(spark, data_dir, PREPARED_TABLE):
+        return read_prepared(spark, f"{data_dir.rstrip('/')}/{PREPARED_TABLE}.parquet")
     return prepare(tables.crime_reports(spark, data_dir), tables.zone_boundaries(spark, data_dir))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoincidents.functions.casts import lenient_double, lenient_int
+from geoincidents.sources.quoted_csv import read_quoted_csv
 
 # The 21 raw extract columns, in table order.
 RAW_COLUMNS = [
@@ -50,15 +51,12 @@ def raw_name(header: str) -> str:
 def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scan a raw extract: header row, comma separated, every column as text.
 
-    Rows whose field count does not match the header are dropped. CSV column
-    pruning is turned off so that the same rows are dropped whichever columns a
-    later query reads; compressed files are decoded by their extension. A field
-    with nothing in it is null, and a quoted empty one is an empty text.
+    Rows whose field count does not match the header are dropped. Quoted
+    fields may hold line breaks, and large files are still read by many tasks.
+    A field with nothing in it is null, and a quoted empty one is an empty
+    text. Compressed files are decoded by their extension.
     """
-    df = (spark.read.option("header", "true").option("sep", ",").option("escape", '"').option("columnPruning", "false")
-          .option("mode", "DROPMALFORMED").option("inferSchema", "false")
-          .option("nullValue", "\u0000").csv(path))  # Spark's own null value, "", would take empty texts too
-    return normalize_raw_names(df)
+    return normalize_raw_names(read_quoted_csv(spark, path))
 
 
 def normalize_raw_names(df: DataFrame) -> DataFrame:

@@ -10,6 +10,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``<data_dir>/<name>.parquet`` exists, on any storage that Spark reads."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return path.getFileSystem(context._jsc.hadoopConfiguration()).exists(path)
+
+
 def crime_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw incident extract, every column as text."""
     return read_table(spark, data_dir, "crime_reports")

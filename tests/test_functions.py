@@ -28,10 +28,11 @@ def test_lenient_double(spark):
 def test_parse_report_time(spark):
     values = ["12:00:00 AM", "03/10/2019 12:00:00 AM", "03/10/2019 12:00:00 PM", "03/10/2019 02:30:00 AM",
               "02/30/2024 01:00:00 AM", "03/10/2019 13:00:00 PM", "1/02/2024 01:00:00 AM",
-              " 03/10/2019 02:30:00 AM", "2019-03-10 02:30:00", "not recorded", None, "03/10/2019 00:30:00 AM"]
+              " 03/10/2019 02:30:00 AM", "2019-03-10 02:30:00", "not recorded", None, "03/10/2019 00:30:00 AM",
+              "03/10/2019 02:30:00 AM\n", "03/10/2019 02:30:00 AM\r"]
     got = _one_col(spark, values, parse_report_time)
     assert got == [None, dt.datetime(2019, 3, 10, 0, 0), dt.datetime(2019, 3, 10, 12, 0),
-                   dt.datetime(2019, 3, 10, 2, 30), None, None, None, None, None, None, None, None]
+                   dt.datetime(2019, 3, 10, 2, 30)] + [None] * 10
 
 
 def test_time_round_trip(spark):
