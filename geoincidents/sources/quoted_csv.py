@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoincidents.session import fresh_folder
+from geoincidents.session import fresh_folder, ship_package
 
 OUTSIDE, INSIDE, FILE_START = 0, 1, 2
 """How a range of lines starts."""
@@ -91,6 +91,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     Quotes must only enclose fields or, doubled, stand inside enclosed ones.
     A record whose quotes are not closed by the end of its file is dropped.
     """
+    ship_package(spark)
     lines = _lines(spark, path)
     ranges = _ranges(lines)
 
