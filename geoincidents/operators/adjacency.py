@@ -1,4 +1,4 @@
-"""Touching zones and their connected regions.
+"""Touching zones.
 
 Two zones touch when their closed areas (inside by the even-odd rule, plus
 ring edges) share a point. That happens exactly when an edge of one meets an
@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoincidents.operators.spatial_join import build_zone_index, join_points, layer_edges, least_cell_size
-from geoincidents.session import checkpoint_root
 
 MAX_EDGE_CELLS = 2_000_000
 
@@ -71,26 +70,3 @@ def zone_links(zones: DataFrame, key: str = "ZCTA5CE10", geometry: str = "geomet
     nested = (inside.where(F.col("_owner") != F.col("_in"))
               .select(F.least("_owner", "_in").alias("zone_a"), F.greatest("_owner", "_in").alias("zone_b")))
     return touching.unionByName(nested).distinct()
-
-
-def connected_components(nodes: DataFrame, links: DataFrame, node: str = "ZIPCode") -> DataFrame:
-    """Label every node with the smallest node id reachable from it.
-
-    Labels spread along links by repeated minimum joins until nothing
-    changes; the label table is checkpointed every round to cut lineage.
-    """
-    checkpoint_root(nodes.sparkSession)
-    both = links.select(F.col("zone_a").alias("src"), F.col("zone_b").alias("dst")).unionByName(
-        links.select(F.col("zone_b").alias("src"), F.col("zone_a").alias("dst")))
-    labels = nodes.select(F.col(node).alias("id"), F.col(node).alias("label")).checkpoint()
-    while True:
-        offers = (both.join(labels.withColumnRenamed("id", "src"), "src")
-                  .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offers, "id", "left")
-                   .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("moved"))
-                   .checkpoint())
-        labels = updated.select("id", "label")
-        if not updated.where("moved").take(1):
-            break
-    return labels.select(F.col("id").alias(node), F.col("label").alias("component"))
