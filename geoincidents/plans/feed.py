@@ -20,7 +20,8 @@ from geoincidents.operators.spatial_join import ZoneIndex, build_zone_index, joi
 from geoincidents.operators.versions import latest_versions
 from geoincidents.plans.prepare import prepared_rows
 from geoincidents.session import fresh_folder
-from geoincidents.sources import tables, versioned
+from geoincidents.sources import tables
+from geoincidents.sources.bucketed import BucketedTable
 from geoincidents.sources.feed import parse_feed, typed_feed_records
 from geoincidents.sources.incidents import PREPARED_COLUMNS, RAW_COLUMNS, TYPED_COLUMNS, typed_columns
 
@@ -98,10 +99,47 @@ def located_versions(versions: DataFrame, index: ZoneIndex) -> DataFrame:
 
 def incident_upsert_from_feed(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Store the current bulk versions, merge the whole correction feed into them, and tag them with their zones."""
-    table_root = table_root or fresh_folder(spark, "current-incidents")
-    versioned.publish(current_versions(bulk_versions(tables.crime_reports(spark, data_dir))), table_root)
-    versioned.publish(merge_feed(versioned.read_current(spark, table_root), feed_csv_ingest(spark, data_dir)), table_root)
-    return located_versions(versioned.read_current(spark, table_root), build_zone_index(tables.zone_boundaries(spark, data_dir)))
+    table = BucketedTable(spark, table_root or fresh_folder(spark, "current-incidents"))
+    table.replace(current_versions(bulk_versions(tables.crime_reports(spark, data_dir))))
+    table.merge(feed_csv_ingest(spark, data_dir), merge_feed)
+    return located_versions(table.read(), build_zone_index(tables.zone_boundaries(spark, data_dir)))
+
+
+def merge_log(arrived: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row about a merged batch: its records, and how many of its IDs are new, changed or unchanged.
+
+    ``before`` and ``after`` are the stored versions of these IDs, others may
+    be among them. An ID is changed if a file of the batch holds its version now.
+    """
+    kept = after.where("from_feed").join(arrived.select("file_name").distinct(), "file_name", "left_semi")
+    ids = (arrived.groupBy("ID").agg(F.count("*").alias("records"))
+           .join(before.select("ID", F.lit(True).alias("known")), "ID", "left")
+           .join(kept.select("ID", F.lit(True).alias("kept")), "ID", "left"))
+    known, now = F.col("known").isNotNull(), F.col("kept").isNotNull()
+    real = F.col("ID").isNotNull()
+    return ids.agg(F.coalesce(F.sum("records"), F.lit(0)).alias("records"), F.count_if(real & ~known).alias("inserted"),
+                   F.count_if(real & known & now).alias("updated"), F.count_if(real & known & ~now).alias("unchanged"))
+
+
+def monthly_feed_merges(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Merge the correction files month by month into the stored current versions and log what each month changed.
+
+    A file's name has its month after eight letters. Each merge rewrites only
+    the buckets that hold IDs of its month.
+    """
+    table = BucketedTable(spark, table_root or fresh_folder(spark, "current-incidents"))
+    table.replace(current_versions(bulk_versions(tables.crime_reports(spark, data_dir))))
+    # Parsed once. Ranges of months let each merge skip the files of other months.
+    parsed = fresh_folder(spark, "feed-by-month")
+    (feed_csv_ingest(spark, data_dir).withColumn("month", F.substring("file_name", 9, 6))
+     .repartitionByRange("month", "ID").write.parquet(parsed))
+    feed = spark.read.parquet(parsed)
+    log = []
+    for month, in feed.select("month").distinct().orderBy("month").collect():
+        arrived = feed.where(F.col("month") == month).drop("month")
+        before, after = table.merge(arrived, merge_feed)
+        log.append((month, *merge_log(arrived, before, after).first()))
+    return spark.createDataFrame(log, "month string, records long, inserted long, updated long, unchanged long")
 
 
 def zone_current_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,18 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under a path."""
+    fs, p = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def _versions(spark: SparkSession, root: str, unpublished: bool = False) -> list[tuple[int, str]]:
     fs, p = _fs(spark, root)
     if not fs.exists(p):

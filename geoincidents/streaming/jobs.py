@@ -26,6 +26,7 @@ from geoincidents.functions.timeparse import parse_report_time
 from geoincidents.operators.spatial_join import ZoneIndex, join_points
 from geoincidents.plans.feed import merge_feed
 from geoincidents.sources import versioned
+from geoincidents.sources.bucketed import BucketedTable
 from geoincidents.sources.feed import parse_feed, typed_feed_records
 from geoincidents.sources.incidents import PREPARED_COLUMNS, RAW_COLUMNS, type_incidents
 
@@ -126,14 +127,16 @@ def upsert_feed(spark: SparkSession, folder: str, checkpoint: str, table_root: s
     """Merge arriving correction files into the table of current versions by incident id.
 
     The version rule uses update times and file names, never arrival order,
-    so a file that arrives late cannot overwrite a newer version.
+    so a file that arrives late cannot overwrite a newer version, and a batch
+    that is replayed after a crash changes nothing. Each batch rewrites only
+    the buckets that hold its ids.
     """
     lines = _source(spark, folder, FEED_LINE_SCHEMA, files_per_batch)
+    table = BucketedTable(spark, table_root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         raw, _ = parse_feed(batch)
-        stored = versioned.read_current(spark, table_root)
-        versioned.publish(merge_feed(stored, typed_feed_records(raw)), table_root)
+        table.merge(typed_feed_records(raw), merge_feed)
 
     builder = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(builder, available_now)
