@@ -1,9 +1,8 @@
 """Packing tokenised documents into sequences of a fixed length.
 
-Partitions first pack their pieces best-fit, longest first. Sequences that
-are nearly full are final; the emptiest ones of each partition go on as items
-to the next level, where groups of partitions pack them again, until one
-group is left.
+Lots of pieces are first packed best-fit, longest first. Sequences that are
+nearly full are final; all others go on as items to the next level, where
+groups of lots pack them again, until one group is left or none fits another.
 """
 
 from __future__ import annotations
@@ -28,8 +27,10 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 LOT_PIECES = 200_000
 """Pieces that are packed together, which bounds a task's memory."""
-CARRIED = 256
-"""Sequences that a lot hands to the next level at most; the fuller ones are final as they are."""
+NEARLY_FULL = 0.99
+"""Sequences filled to this share are final; the room in them is hardly ever worth another round."""
+LOT_BITS = 20
+"""Each lot numbers its sequences within 2 ** LOT_BITS numbers, so a number tells the lot."""
 FAN_IN = 16
 CACHED_WORDS = 1_000_000
 PART_CHARS = 1_000_000
@@ -129,16 +130,12 @@ def best_fit(lengths: Iterable[tuple[int, object]], capacity: int) -> list[tuple
     return bins
 
 
-def _open_fills(bins: list, capacity: int, carried: int) -> list[int | None]:
-    """For each bin its fill if it goes on to the next level: the emptiest ones with room do."""
-    emptiest = sorted((b for b in range(len(bins)) if bins[b][0] < capacity), key=lambda b: bins[b][0])[:carried]
-    fills: list[int | None] = [None] * len(bins)
-    for b in emptiest:
-        fills[b] = bins[b][0]
-    return fills
+def _open_fill(fill: int, capacity: int) -> int | None:
+    """The fill of a sequence that goes on to the next level."""
+    return fill if fill < NEARLY_FULL * capacity else None
 
 
-def _pack_pieces(capacity: int, lot: int, carried: int):
+def _pack_pieces(capacity: int, lot: int):
     """Places of a partition's pieces; the row that starts an underfull sequence also has its fill."""
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 33
@@ -146,10 +143,9 @@ def _pack_pieces(capacity: int, lot: int, carried: int):
         def placed(items: list) -> pd.DataFrame:
             nonlocal number
             rows = []
-            bins = best_fit(items, capacity)
-            for fill, (_, members) in zip(_open_fills(bins, capacity, carried), bins):
-                number += 1
-                rows.extend((row, piece, number, offset, None if offset else fill) for (row, piece), offset in members)
+            for at, (fill, members) in enumerate(best_fit(items, capacity), number):
+                rows.extend((row, piece, at, offset, None if offset else _open_fill(fill, capacity)) for (row, piece), offset in members)
+            number += 1 << LOT_BITS
             return pd.DataFrame(rows, columns=["row", "piece", "sequence", "offset", "fill"]).astype({"fill": "Int64"})
 
         held: list = []
@@ -163,38 +159,41 @@ def _pack_pieces(capacity: int, lot: int, carried: int):
     return pack
 
 
-def _merge_sequences(capacity: int, carried: int):
+def _merge_sequences(capacity: int):
     """Pack a group's underfull sequences into each other, as items that stay whole."""
     def merge(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        bins = best_fit(zip(group["fill"].tolist(), group["sequence"].tolist()), capacity)
-        rows = [(sequence, members[0][0], offset, None if offset else fill, key[0])
-                for fill, (_, members) in zip(_open_fills(bins, capacity, carried), bins)
+        rows = [(sequence, members[0][0], offset, None if offset else _open_fill(fill, capacity), key[0])
+                for fill, members in best_fit(zip(group["fill"].tolist(), group["sequence"].tolist()), capacity)
                 for sequence, offset in members]
         return pd.DataFrame(rows, columns=["sequence", "into", "shift", "fill", "node"]).astype({"fill": "Int64"})
     return merge
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, lot: int = LOT_PIECES,
-                carried: int = CARRIED, fan_in: int = FAN_IN) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, lot: int = LOT_PIECES, fan_in: int = FAN_IN) -> DataFrame:
     """Give every row of ``pieces`` (see ``token_pieces``) a ``sequence_id`` and an ``offset`` in it.
 
-    No sequence exceeds ``capacity`` and none has gaps. ``carried`` bounds
-    what a group hands on; a sequence beyond it is final as it is, so no piece
-    is ever left out. ``pieces`` is read more than once: store it first.
+    No sequence exceeds ``capacity`` and none has gaps. At most about ``lot``
+    items are packed together; where more are underfull, they stay in several
+    groups, dealt anew in each round. ``pieces`` is read more than once: store
+    it first.
     """
     spread = pieces.select("row", "piece", "length").repartition(F.xxhash64("row", "piece"))
-    places = stored(spread.mapInPandas(_pack_pieces(capacity, lot, carried), _PLACES), "packed-pieces")
+    places = stored(spread.mapInPandas(_pack_pieces(capacity, lot), _PLACES), "packed-pieces")
     packed = places.select("row", "piece", "sequence", "offset")
-    waiting = places.where("fill IS NOT NULL").select("sequence", "fill", F.shiftright("sequence", 33).alias("node"))
-    groups = waiting.select("node").distinct().count()
-    while groups > 1:
-        moves = stored(waiting.withColumn("node", F.floor(F.col("node") / fan_in)).groupBy("node")
-                       .applyInPandas(_merge_sequences(capacity, carried), _MOVES), "merged-sequences")
+    waiting = places.where("fill IS NOT NULL").select("sequence", "fill", F.shiftright("sequence", LOT_BITS).alias("node"))
+    left, groups = waiting.agg(F.count("*"), F.countDistinct("node")).first()
+    before = left + 1
+    while groups > 1 and (left < before or left <= lot):
+        fewer = max(-(-groups // fan_in), -(-left // lot))
+        # Dealt out one by one, and otherwise than in the round before, so that groups are of even size.
+        moves = stored(waiting.withColumn("node", F.pmod(F.xxhash64("sequence", F.lit(left)), F.lit(fewer))).groupBy("node")
+                       .applyInPandas(_merge_sequences(capacity), _MOVES), "merged-sequences")
         packed = (packed.join(moves.select("sequence", "into", "shift"), "sequence", "left")
                   .select("row", "piece", F.coalesce("into", "sequence").alias("sequence"),
                           (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset")))
         waiting = moves.where("fill IS NOT NULL").select(F.col("into").alias("sequence"), "fill", "node")
-        groups = waiting.select("node").distinct().count()
+        before = left
+        left, groups = waiting.agg(F.count("*"), F.countDistinct("node")).first()
     return pieces.join(packed.withColumnRenamed("sequence", "sequence_id"), ["row", "piece"])
 
 

@@ -19,6 +19,8 @@ from geoincidents.sources.tables import read_table
 
 BLOCK_ROWS = 4096
 """Candidates whose scores one query holds at a time, and queries that visit a block together."""
+SEARCH_TASKS = 20_000
+"""Tasks that share all pairs of blocks, at most."""
 EXACT = 2 ** 53
 """Integers below this are exact as doubles."""
 
@@ -111,7 +113,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scal
     candidates, n = blocks(weighted(vectors), "block", "candidates")
     asked, m = blocks(weighted(queries), "part", "queries")
     visits = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>")))
-    found = (visits.join(candidates, "block").repartition(n * m, "block", "part")
+    found = (visits.join(candidates, "block").repartition(min(n * m, SEARCH_TASKS), "block", "part")
              .select("candidates", "queries")
              .mapInArrow(_search(k), "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

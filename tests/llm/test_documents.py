@@ -11,7 +11,7 @@ import pytest
 from geoincidents.llm.exact_dedup import RadixTree, exact_copies
 from geoincidents.llm.license_scan import scan_licenses
 from geoincidents.llm.near_dedup import near_duplicates
-from geoincidents.llm.packing import best_fit, pack_documents, read_tokenizer
+from geoincidents.llm.packing import best_fit, pack_documents, pack_pieces, read_tokenizer
 from geoincidents.llm.quality import fit_quality, score_quality
 from geoincidents.llm.source_mixing import mix_sources, poisson_inverse
 from geoincidents.llm.suffix_dedup import common_prefixes, cut_repeated_passages, suffix_array
@@ -170,6 +170,26 @@ def test_packing(named, texts):
     assert max(ends.values()) <= 512 and len(ends) <= -(-sum(ends.values()) // 512) + 1
 
 
+@pytest.mark.parametrize("partitions, lot", [(1, 50), (6, 50), (1, 10_000)])
+def test_packing_of_many_lots(spark, monkeypatch, partitions, lot):
+    monkeypatch.setattr("geoincidents.llm.packing.FAN_IN", 3)
+    lengths = np.random.default_rng(8).integers(1, 300, 900).tolist() + [513] * 40 + [1000] * 5
+    pieces = spark.createDataFrame([(i, 0, n) for i, n in enumerate(lengths)], "row long, piece int, length long").coalesce(1)
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        got = pack_pieces(pieces, capacity=1000, lot=lot).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert sorted((r.row, r.length) for r in got) == list(enumerate(lengths))
+    ends = {}
+    for r in sorted(got, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+    # No two sequences with room to spare would still fit together.
+    spare = sorted(fill for fill in ends.values() if fill < 990)
+    assert max(ends.values()) <= 1000 and (len(spare) < 2 or sum(spare[:2]) > 1000)
+
+
 def test_best_fit_fills_the_tightest_bin():
     assert [fill for fill, _ in best_fit([(6, "a"), (5, "b"), (4, "c"), (5, "d")], 10)] == [10, 10]
 
