@@ -124,8 +124,8 @@ def merge_log(arrived: DataFrame, before: DataFrame, after: DataFrame) -> DataFr
 def monthly_feed_merges(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Merge the correction files month by month into the stored current versions and log what each month changed.
 
-    A file's name has its month after eight letters. Each merge rewrites only
-    the buckets that hold IDs of its month.
+    A file's name has its month after eight letters. Each merge writes only the
+    rows of its month's IDs.
     """
     table = BucketedTable(spark, table_root or fresh_folder(spark, "current-incidents"))
     table.replace(current_versions(bulk_versions(tables.crime_reports(spark, data_dir))))

@@ -128,8 +128,8 @@ def upsert_feed(spark: SparkSession, folder: str, checkpoint: str, table_root: s
 
     The version rule uses update times and file names, never arrival order,
     so a file that arrives late cannot overwrite a newer version, and a batch
-    that is replayed after a crash changes nothing. Each batch rewrites only
-    the buckets that hold its ids.
+    that is replayed after a crash changes nothing. Each batch writes only
+    the rows of its ids.
     """
     lines = _source(spark, folder, FEED_LINE_SCHEMA, files_per_batch)
     table = BucketedTable(spark, table_root)

@@ -52,6 +52,38 @@ def test_empty_table(spark, tmp_path):
     assert rows_of(table.read()) == [(2, 1), (None, 1)]
 
 
+@pytest.mark.parametrize("limits", [{}, {"most_merges": 2}, {"most_keys": 3}])
+def test_many_merges_add_up(spark, tmp_path, limits):
+    table, draw, want = BucketedTable(spark, str(tmp_path / "table"), **limits), random.Random(4), {None: 0} | {i: 0 for i in range(200)}
+    table.replace(spark.createDataFrame(list(want.items()), "ID int, v long"), buckets=4)
+    for step in range(1, 6):
+        ids = draw.sample([None, *range(300)], 2 + step)
+        before, after = table.merge(spark.createDataFrame([(i, step) for i in ids], "ID int, v long"), _newest)
+        assert {r.ID: r.v for r in before.collect()}.items() <= want.items()
+        want.update(dict.fromkeys(ids, step))
+        assert {r.ID: r.v for r in after.collect()}.items() <= want.items()
+        assert rows_of(BucketedTable(spark, table.root).read()) == sorted(want.items(), key=repr)
+
+
+def test_text_keys(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "table"))
+    table.replace(spark.createDataFrame([("a", 0), ("0", 0), (None, 0)], "ID string, v long"), buckets=4)
+    for step, key in enumerate(["a", None], 1):
+        table.merge(spark.createDataFrame([(key, step)], "ID string, v long"), _newest)
+    assert rows_of(table.read()) == [("0", 0), ("a", 1), (None, 2)]
+
+
+def test_small_merge_writes_only_rows_of_its_keys(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "table"))
+    table.replace(spark.range(5000).selectExpr("id AS ID", "0L AS v"), buckets=4)
+    was = {file for folder, _, files in os.walk(table.root) for file in files if "/data/" in folder}
+    table.merge(spark.createDataFrame([(i, 1) for i in range(0, 5000, 500)], "ID long, v long"), _newest)
+    new = [f"{folder}/{file}" for folder, _, files in os.walk(table.root) for file in files
+           if "/data/" in folder and file.endswith(".parquet") and file not in was]
+    assert all(spark.read.parquet(file).count() <= 10 for file in new) and new
+    assert table.read().count() == 5000
+
+
 def test_merge_log_against_plain_python(spark, tmp_path):
     names = [field.split()[0] for field in TYPED_SCHEMA.split(", ")]
     draw = random.Random(6)
