@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from geoincidents.functions.timeparse import parse_report_time
 from geoincidents.plans.feed import VERSION_COLUMNS, bulk_versions, feed_csv_ingest
 from geoincidents.session import fresh_folder
-from geoincidents.sources import tables, versioned
+from geoincidents.sources import tables
+from geoincidents.sources.bucketed import BucketedTable
 from geoincidents.sources.incidents import TYPED_COLUMNS
 
 
@@ -45,8 +46,7 @@ def as_of(history: DataFrame, moment: dt.datetime) -> DataFrame:
 
 def incident_version_history(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Store the history of the bulk extract, add the correction feed to it, and return the stored table."""
-    table_root = table_root or fresh_folder(spark, "incident-history")
-    versioned.publish(version_history(bulk_versions(tables.crime_reports(spark, data_dir))), table_root)
-    feed = feed_csv_ingest(spark, data_dir).withColumn("from_feed", F.lit(True))
-    versioned.publish(extend_history(versioned.read_current(spark, table_root), feed), table_root)
-    return versioned.read_current(spark, table_root).select(*TYPED_COLUMNS, "valid_from", "valid_to")
+    table = BucketedTable(spark, table_root or fresh_folder(spark, "incident-history"))
+    table.replace(version_history(bulk_versions(tables.crime_reports(spark, data_dir))))
+    table.merge(feed_csv_ingest(spark, data_dir).withColumn("from_feed", F.lit(True)), extend_history)
+    return table.read().select(*TYPED_COLUMNS, "valid_from", "valid_to")
