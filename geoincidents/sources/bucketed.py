@@ -11,6 +11,7 @@ change.
 
 from __future__ import annotations
 
+import functools
 import json
 import uuid
 from collections.abc import Callable, Iterable
@@ -25,8 +26,10 @@ BUCKETS = 32
 """Choose as many as make a bucket about 1 GB large."""
 MOST_MERGES = 32
 """Merges that wait until the buckets are rewritten."""
-MOST_KEYS = 3_000_000
-"""Keys of a merge that are sent to every task; with more of them it rewrites buckets."""
+MOST_KEYS = 10_000_000
+"""Keys of waiting merges, at most; with more of them buckets are rewritten."""
+SENT_KEYS = 2_000_000
+"""Keys that are sent to every task at once."""
 MANIFEST = "bucket int, folder string, columns string, merges array<string>"
 
 
@@ -47,9 +50,9 @@ class BucketedTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str = "ID", most_merges: int = MOST_MERGES,
-                 most_keys: int = MOST_KEYS):
+                 most_keys: int = MOST_KEYS, sent_keys: int = SENT_KEYS):
         self.spark, self.root, self.key = spark, root.rstrip("/"), key
-        self.most_merges, self.most_keys = most_merges, most_keys
+        self.most_merges, self.most_keys, self.sent_keys = most_merges, most_keys, sent_keys
         self._own: set[str] = set()
         self._replaced: list[str] = []
 
@@ -72,16 +75,21 @@ class BucketedTable:
         paths = [f"{self.root}/{folder}" for folder in folders if folder]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
+    def _portions(self, keys: DataFrame, name: str) -> list[DataFrame]:
+        """The distinct keys as column ``name``, in portions that are small enough to be sent to every task."""
+        portions = max(1, -(-keys.count() // self.sent_keys))
+        place = F.pmod(F.xxhash64(self.key), F.lit(portions))
+        return [F.broadcast(keys.where(place == n).select(F.col(self.key).alias(name)).distinct()) for n in range(portions)]
+
     def _current(self, folders: Iterable[str | None], merges: list[str], schema: StructType,
                  wanted: DataFrame | None = None) -> DataFrame:
         """The rows in these buckets and of these merges that no later merge hides; only those of ``wanted`` keys, if given."""
         kind = schema[self.key].dataType
+        portions = [] if wanted is None else self._portions(wanted, "_wanted")
 
         def chosen(rows: DataFrame) -> DataFrame:
-            if wanted is None:
-                return rows
-            return rows.join(F.broadcast(wanted.select(F.col(self.key).alias("_wanted"))),
-                             _same_key(rows[self.key], F.col("_wanted"), kind), "left_semi")
+            found = [rows.join(portion, _same_key(rows[self.key], F.col("_wanted"), kind), "left_semi") for portion in portions]
+            return functools.reduce(DataFrame.unionByName, found) if found else rows
 
         stored = chosen(self._load(folders, schema))
         if not merges:
@@ -90,7 +98,9 @@ class BucketedTable:
         keys = chosen(self._load([f"{merge}/keys" for merge in merges], StructType([schema[self.key], numbered["_merge"]])))
         last = keys.groupBy(F.col(self.key).alias("_key")).agg(F.max("_merge").alias("_last"))
         changed = chosen(self._load([f"{merge}/rows" for merge in merges], numbered))
-        return (stored.join(last, _same_key(stored[self.key], F.col("_key"), kind), "left_anti")
+        for hidden in self._portions(keys, "_hidden"):
+            stored = stored.join(hidden, _same_key(stored[self.key], F.col("_hidden"), kind), "left_anti")
+        return (stored
                 .unionByName(changed.join(last, _same_key(changed[self.key], F.col("_key"), kind)
                                           & (F.col("_merge") == F.col("_last")), "left_semi").drop("_merge")))
 
@@ -144,7 +154,8 @@ class BucketedTable:
         if not count:
             self._retire([name])
             return keys.sparkSession.createDataFrame([], schema), keys.sparkSession.createDataFrame([], schema)
-        if count > self.most_keys or len(merges) >= self.most_merges:
+        waiting = self._load([f"{merge}/keys" for merge in merges], keys.schema).count()
+        if waiting + count > self.most_keys or len(merges) >= self.most_merges:
             return self._rewrite(manifest, [*merges, name], arrived, combine)
         self._current(folders.values(), merges, schema, keys).write.parquet(f"{self.root}/{name}/before")
         before = self._load([f"{name}/before"], schema)

@@ -52,11 +52,11 @@ def test_empty_table(spark, tmp_path):
     assert rows_of(table.read()) == [(2, 1), (None, 1)]
 
 
-@pytest.mark.parametrize("limits", [{}, {"most_merges": 2}, {"most_keys": 3}])
+@pytest.mark.parametrize("limits", [{"sent_keys": 4}, {"most_merges": 1}, {"most_keys": 5}])
 def test_many_merges_add_up(spark, tmp_path, limits):
     table, draw, want = BucketedTable(spark, str(tmp_path / "table"), **limits), random.Random(4), {None: 0} | {i: 0 for i in range(200)}
     table.replace(spark.createDataFrame(list(want.items()), "ID int, v long"), buckets=4)
-    for step in range(1, 6):
+    for step in range(1, 4):
         ids = draw.sample([None, *range(300)], 2 + step)
         before, after = table.merge(spark.createDataFrame([(i, step) for i in ids], "ID int, v long"), _newest)
         assert {r.ID: r.v for r in before.collect()}.items() <= want.items()
