@@ -123,5 +123,6 @@ def read_quoted_csv(spark: SparkSession, path: str) -> DataFrame:
     fields = ", ".join(f"c{n} string" for n in range(len(names)))
     options = {"escape": '"', "multiLine": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "bad",
                "nullValue": "\u0000"}  # Spark's own null value, "", would take empty texts too
-    parsed = read_records(spark, path).select(F.from_csv("record", f"{fields}, bad string", options).alias("row"))
-    return parsed.where("row.bad IS NULL").select(*(F.col("row")[f"c{n}"].alias(name) for n, name in enumerate(names)))
+    # As rows of a generator the fields stay together; otherwise Spark parses a record anew for every use in a filter.
+    parsed = read_records(spark, path).select(F.inline(F.array(F.from_csv("record", f"{fields}, bad string", options))))
+    return parsed.where("bad IS NULL").select(*(F.col(f"c{n}").alias(name) for n, name in enumerate(names)))

@@ -60,3 +60,10 @@ def test_incident_extracts_keep_line_breaks(spark, tmp_path):
 def test_a_header_alone(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,description\n")
     assert read_quoted_csv(spark, str(tmp_path)).collect() == []
+
+
+def test_filters_do_not_parse_a_record_again(spark, tmp_path):
+    (tmp_path / "some.csv").write_text('id,block\n"1","a"\n"2","b"\n"3"\n')
+    rows = read_quoted_csv(spark, str(tmp_path)).where("id > '1' AND block IS NOT NULL AND length(block) = 1")
+    assert [tuple(row) for row in rows.collect()] == [("2", "b")]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
