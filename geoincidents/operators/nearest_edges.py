@@ -23,6 +23,8 @@ from geoincidents.operators.spatial_join import layer_edges
 from geoincidents.session import checkpoint_root
 
 NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
+POINTS = 1_000
+"""Points that a task compares with the edges around them; far ones meet most edges of the layer."""
 
 
 def _cell(v, size: float):
@@ -54,7 +56,7 @@ def nearest_zone(points: DataFrame, zones: DataFrame, x: str = "x", y: str = "y"
     # Stored before use, so that a row keeps its number in every later join.
     open_pts = (points.where(is_finite(F.col(x)) & is_finite(F.col(y)))
                 .withColumn("_pid", F.monotonically_increasing_id()).checkpoint())
-    results = []
+    results, left = [], max(1, open_pts.count())
     for level in itertools.count():
         s = size * (2 ** level)
         cells = edges.select(
@@ -62,7 +64,7 @@ def nearest_zone(points: DataFrame, zones: DataFrame, x: str = "x", y: str = "y"
             F.explode(F.sequence(_cell(F.col("minx"), s), _cell(F.col("maxx"), s))).alias("cx"),
             F.sequence(_cell(F.col("miny"), s), _cell(F.col("maxy"), s)).alias("cys"),
         ).select("_zone", "e", "cx", F.explode("cys").alias("cy"))
-        probes = open_pts.select(
+        probes = open_pts.repartition(-(-left // POINTS), "_pid").select(
             "_pid", x, y,
             F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                                 for dx, dy in NEIGHBOURS])).alias("n"),
@@ -70,14 +72,16 @@ def nearest_zone(points: DataFrame, zones: DataFrame, x: str = "x", y: str = "y"
                  (_cell(F.col(y), s) + F.col("n.dy")).alias("cy"))
         dist = probes.join(cells, ["cx", "cy"]).select(
             "_pid", "_zone", point_segment_distance(F.col("e"), F.col(x), F.col(y)).alias("d"))
-        best = dist.groupBy("_pid").agg(
+        # First by zone, which takes no sorting of all pairs.
+        best = dist.groupBy("_pid", "_zone").agg(F.min("d").alias("d")).groupBy("_pid").agg(
             F.min_by(F.struct("d", "_zone"), F.struct("d", "_zone")).alias("b"))
         best = (best.select("_pid", F.col("b.d").alias("distance"), F.col("b._zone").alias("ZIPCode"))
                 .where(F.col("distance") <= F.lit(s)).checkpoint())
         done = open_pts.join(best, "_pid")
         results.append(done.select(*cols, "ZIPCode", "distance"))
         open_pts = open_pts.join(best.select("_pid"), "_pid", "left_anti").checkpoint()
-        if open_pts.isEmpty():
+        left = open_pts.count()
+        if not left:
             break
     out = results[0]
     for r in results[1:]:

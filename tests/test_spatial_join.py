@@ -1,5 +1,6 @@
 """Point-in-zone join: hand-built shapes with boundaries, holes and parts."""
 
+from geoincidents.operators import nearest_edges
 from geoincidents.operators.spatial_join import build_zone_index, join_points
 from geoincidents.plans import spatial
 
@@ -68,3 +69,16 @@ def test_matches_brute_force_sql(spark, small_dir, odd_dir):
         want = sorted((tuple(r) for r in duck(data_dir).execute(spatial.POINT_IN_ZONE_PAIRS_SQL).fetchall()),
                       key=repr)
         assert got == want
+
+
+def test_nearest_zone_in_many_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nearest_edges, "POINTS", 2)
+    expected = {"far": ("00606", 740 ** 0.5), "gap": ("00604", 0.5), "tie": ("00601", 1.0), "below": ("00601", 5.0),
+                "right": ("00606", 6.0), "again": ("00601", 5.0)}
+    at = {"far": (30.0, 30.0), "gap": (11.5, 1.0), "tie": (4.0, 5.0), "below": (-3.0, -4.0), "right": (30.0, 1.0), "again": (-3.0, -4.0)}
+    points = spark.createDataFrame([(name, *place) for name, place in at.items()], "name string, x double, y double")
+    found = nearest_edges.nearest_zone(points, _zones(spark)).collect()
+    assert len(found) == len(at)
+    for row in found:
+        zone, distance = expected[row["name"]]
+        assert row["ZIPCode"] == zone and abs(row["distance"] - distance) < 1e-9
