@@ -16,6 +16,9 @@ with a smaller id. Equal strings are found in four steps:
 
 What a task can decide among its own documents it does not send, so a
 passage that a third of all documents share costs one row for each batch.
+Documents go through the steps in groups of bounded size. What a step finds is
+sent once for a group, not for each document, since a document's anchors are
+spread over more and more places as the corpus grows.
 """
 
 from __future__ import annotations
@@ -36,22 +39,25 @@ CHUNK_BYTES = 1 << 20
 SHARD_BYTES = 4 << 20
 """Text of one suffix array."""
 BUCKET_BYTES = 16 << 20
-"""Corpus text whose anchors are compared in one group."""
+"""Corpus text whose anchors are compared in one bucket."""
+GROUP_BYTES = 4 << 20
+"""Text of the documents that go through the steps together."""
 
 _LOW = np.uint64(0xFFFFFFFF)
 _ODD_A, _ODD_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _LAST = 2 ** 63 - 1
 
-_SHIPPED = "bucket long, keys array<long>, counts array<int>, marks binary"
-_MARKED = "key long, marks binary"
-_DIGESTS = "bucket long, orders array<long>, keys array<long>, counts array<int>, digests binary"
-_COMPARED = "order long, key long, spans binary, open binary"
-_AROUND = "anchor long, order long, key long, start long, around binary"
-_SPANS = "order long, key long, start long, stop long"
+_SHIPPED = "bucket long, groups array<long>, counts array<int>, marks binary"
+_MARKED = "group long, marks binary"
+_DIGESTS = "bucket long, orders array<long>, homes array<long>, counts array<int>, digests binary"
+_COMPARED = "group long, spans binary, open binary"
+_AROUND = "anchor long, order long, home long, start long, around binary"
+_SPANS = "group long, spans binary"
+_CUT = "id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary"
 
 _DIGEST = np.dtype([("mark", "<u4"), ("digest", "<u8"), ("start", "<u4"), ("size", "u1")])
-_OPEN = np.dtype([("anchor", "<i8"), ("start", "<u4"), ("size", "u1")])
-_SPAN = np.dtype([("start", "<u4"), ("stop", "<u4")])
+_OPEN = np.dtype([("doc", "<u4"), ("anchor", "<i8"), ("start", "<u4"), ("size", "u1")])
+_SPAN = np.dtype([("doc", "<u4"), ("start", "<u4"), ("stop", "<u4")])
 
 
 def _words(text: np.ndarray) -> np.ndarray:
@@ -129,15 +135,15 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(edges[:-1].tolist(), edges[1:].tolist())
 
 
-def _by_document(docs: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(docs, kind="stable")
-    docs, values = docs[order], values[order]
-    for start, end in _runs(docs):
-        yield int(docs[start]), values[start:end]
+def _by_group(groups: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(groups, kind="stable")
+    groups, values = groups[order], values[order]
+    for start, end in _runs(groups):
+        yield int(groups[start]), values[start:end]
 
 
 def _by_bucket(marks: np.ndarray, docs: np.ndarray, values: np.ndarray) -> Iterator[tuple]:
-    """For each bucket its number, its documents, how many values each has, and the values."""
+    """For each bucket its number, its documents (or groups), how many values each has, and the values."""
     buckets = (marks >> np.uint64(32)).astype(np.int64)
     order = np.lexsort((docs, buckets))
     buckets, docs, values = buckets[order], docs[order], values[order]
@@ -151,8 +157,18 @@ def _table(rows: list[tuple], names: str, types: list[pa.DataType]) -> pa.Record
                                       names.split())
 
 
-def _texts(batch: pa.RecordBatch) -> list[bytes]:
-    return batch["text"].to_pylist()
+def _numbers(texts: pa.Table) -> np.ndarray:
+    """A number for each document of a group, the same in whatever order they come; equal rows share it."""
+    orders, keys = texts["order"].to_numpy(), texts["key"].to_numpy()
+    by = np.lexsort((keys, orders))
+    numbers = np.zeros(len(by), np.int64)
+    numbers[by[1:]] = np.cumsum((orders[by[1:]] != orders[by[:-1]]) | (keys[by[1:]] != keys[by[:-1]]))
+    return numbers
+
+
+def _joined(column: pa.ChunkedArray, field: str, dtype: np.dtype) -> np.ndarray:
+    """One array of what the rows sent to a group hold in ``field``."""
+    return np.frombuffer(b"".join(part[field] for parts in column.to_pylist() for part in parts or []), dtype)
 
 
 def _ship_anchors(buckets: int):
@@ -161,19 +177,18 @@ def _ship_anchors(buckets: int):
 
     def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch["key"].to_numpy()
-            found = [(docs + at, _marks(hashes, buckets)) for at, text, lengths in _chunks(_texts(batch))
+            groups = batch["group"].to_numpy()
+            found = [(docs + at, _marks(hashes, buckets)) for at, text, lengths in _chunks(batch["text"].to_pylist())
                      for docs, hashes, _, _ in [find_anchors(text, lengths)]]
             if not found:
                 continue
             docs, marks = (np.concatenate(x) for x in zip(*found))
             shared, first = _shared(marks, docs)
-            rows = [(-1 - abs(int(keys[doc]) >> 1), [keys[doc]], [len(own)], own.tobytes())
-                    for doc, own in _by_document(docs[shared], marks[shared].astype(np.uint32))]
-            rows += [(bucket, keys[own], counts, values) for bucket, own, counts, values
-                     in _by_bucket(marks[first], docs[first], marks[first].astype(np.uint32))]
+            rows = [(-1 - group, [group], [len(own)], own.tobytes()) for group, marked
+                    in _by_group(groups[docs[shared]], marks[shared].astype(np.uint32)) for own in [np.unique(marked)]]
+            rows += _by_bucket(marks[first], groups[docs[first]], marks[first].astype(np.uint32))
             if rows:
-                yield _table(rows, "bucket keys counts marks", types)
+                yield _table(rows, "bucket groups counts marks", types)
     return ship
 
 
@@ -198,18 +213,18 @@ def _in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[t
 
 
 def _compare_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ordered by bucket: for each document the marks that another one has too."""
+    """Rows ordered by bucket: for each group the marks that several documents have."""
     for bucket, held in _in_buckets(batches):
         if bucket < 0:
             rows = [(row[0][0], row[2]) for row in held]
         else:
-            keys, counts = (np.concatenate(x) for x in list(zip(*held))[:2])
+            groups, counts = (np.concatenate(x) for x in list(zip(*held))[:2])
             marks = np.frombuffer(b"".join(row[2] for row in held), np.uint32)
-            docs = np.repeat(np.arange(len(keys)), counts)
-            shared, _ = _shared(marks, docs)
-            rows = [(keys[doc], own.tobytes()) for doc, own in _by_document(docs[shared], marks[shared])]
+            # A row has a mark once, so a mark that is there twice is from two batches.
+            shared, _ = _shared(marks, np.repeat(np.arange(len(held)), [len(row[2]) // 4 for row in held]))
+            rows = [(group, np.unique(own).tobytes()) for group, own in _by_group(np.repeat(groups, counts)[shared], marks[shared])]
         if rows:
-            yield _table(rows, "key marks", [pa.int64(), pa.binary()])
+            yield _table(rows, "group marks", [pa.int64(), pa.binary()])
 
 
 def _digests(text: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -237,83 +252,88 @@ def _compare_digests(marks: np.ndarray, digests: np.ndarray, orders: np.ndarray)
     return repeated, still_open
 
 
-def _joined_spans(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """Spans in any order as maximal runs."""
+def _joined_spans(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Spans in any order as maximal runs, ordered by document."""
+    starts, stops = (docs.astype(np.int64) << 32) + starts, (docs.astype(np.int64) << 32) + stops
     order = np.argsort(starts, kind="stable")
     starts, stops = starts[order], np.maximum.accumulate(stops[order])
-    new = np.r_[True, starts[1:] > stops[:-1]]
-    runs = np.empty(int(new.sum()), _SPAN)
-    runs["start"], runs["stop"] = starts[new], stops[np.r_[new[1:], True]]
+    new = np.flatnonzero(np.r_[True, starts[1:] > stops[:-1]][:len(starts)])
+    runs = np.empty(len(new), _SPAN)
+    runs["doc"], runs["start"] = starts[new] >> 32, starts[new] & 0xFFFFFFFF
+    runs["stop"] = stops[np.r_[new[1:], len(stops)][:len(new)] - 1] & 0xFFFFFFFF
     return runs
 
 
-def _span_bytes(found: np.ndarray) -> bytes:
-    starts = found["start"].astype(np.int64)
-    return _joined_spans(starts, starts + found["size"]).tobytes()
+def _digest_spans(docs: np.ndarray, found: np.ndarray) -> np.ndarray:
+    return _joined_spans(docs, found["start"], found["start"].astype(np.int64) + found["size"])
 
 
 def _ship_digests(buckets: int):
-    """Digests of what surrounds the shared anchors, by bucket. Spans decided within a batch pass by, in buckets below 0."""
+    """Digests of what surrounds a group's shared anchors, by bucket. Spans decided within it pass by, in buckets below 0."""
     types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
 
-    def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            orders, keys, wanted = batch["order"].to_numpy(), batch["key"].to_numpy(), batch["marks"].to_pylist()
-            parts = []
-            for at, text, lengths in _chunks(_texts(batch)):
+    def ship(texts: pa.Table, marked: pa.Table) -> pa.Table:
+        # Marks come back without their bucket. An anchor let through by that costs a row and no more.
+        listed = np.unique(np.frombuffer(b"".join(marked["marks"].to_pylist()), np.uint32))
+        rows: list[tuple] = []
+        if len(listed):
+            orders, parts = texts["order"].to_numpy(), []
+            group = texts["group"][0].as_py()
+            homes = (group << 32) + _numbers(texts)
+            for at, text, lengths in _chunks(texts["text"].to_pylist()):
                 docs, hashes, first, last = find_anchors(text, lengths)
                 marks = _marks(hashes, buckets)
-                # Marks come back without their bucket. An anchor let through by that costs a row and no more.
-                listed = np.frombuffer(b"".join(m for doc in wanted[at:at + len(lengths)] for m in doc), np.uint32)
                 used = np.isin(marks.astype(np.uint32), listed)
                 docs, marks, first, stop = docs[used], marks[used], first[used], last[used] + MATCH_BYTES
                 found = np.empty(len(docs), _DIGEST)
                 found["mark"], found["digest"] = marks & _LOW, _digests(text, first, stop)
                 found["start"], found["size"] = first - (np.cumsum(lengths) - lengths)[docs], stop - first
                 parts.append((docs + at, marks, found))
-            if not parts:
-                continue
             docs, marks, found = (np.concatenate(x) for x in zip(*parts))
             gone, _ = _compare_digests(marks, found["digest"], orders[docs])
-            rows = [(-1 - abs(int(keys[doc]) >> 1), [orders[doc]], [keys[doc]], [len(own)], _span_bytes(own))
-                    for doc, own in _by_document(docs[gone], found[gone])]
-            rows += [(bucket, orders[own], keys[own], counts, values) for bucket, own, counts, values
+            if gone.any():
+                spans = _digest_spans(homes[docs[gone]] & 0xFFFFFFFF, found[gone])
+                rows.append((-1 - group, [], [group], [], spans.tobytes()))
+            rows += [(bucket, orders[own], homes[own], counts, values) for bucket, own, counts, values
                      in _by_bucket(marks[~gone], docs[~gone], found[~gone])]
-            if rows:
-                yield _table(rows, "bucket orders keys counts digests", types)
+        return pa.Table.from_batches([_table(rows, "bucket orders homes counts digests", types)])
     return ship
 
 
 def _decide_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ordered by bucket: for each document the spans that are decided, and the surroundings still to compare."""
+    """Rows ordered by bucket: for each group the spans that are decided, and the surroundings still to compare."""
     for bucket, held in _in_buckets(batches):
         if bucket < 0:
-            rows = [(row[0][0], row[1][0], row[3], b"") for row in held]
+            rows = [(row[1][0], row[3], b"") for row in held]
         else:
-            orders, keys, counts = (np.concatenate(x) for x in list(zip(*held))[:3])
+            orders, homes, counts = (np.concatenate(x) for x in list(zip(*held))[:3])
             found = np.frombuffer(b"".join(row[3] for row in held), _DIGEST)
             docs = np.repeat(np.arange(len(orders)), counts)
             gone, still_open = _compare_digests(found["mark"], found["digest"], orders[docs])
-            rows = [(orders[doc], keys[doc], _span_bytes(own), b"") for doc, own in _by_document(docs[gone], found[gone])]
+            spans = _digest_spans(docs[gone], found[gone])
             left = np.empty(int(still_open.sum()), _OPEN)
-            left["anchor"] = found["mark"][still_open].astype(np.int64) | (bucket << 32)
+            left["doc"], left["anchor"] = docs[still_open], found["mark"][still_open].astype(np.int64) | (bucket << 32)
             left["start"], left["size"] = found["start"][still_open], found["size"][still_open]
-            rows += [(orders[doc], keys[doc], b"", own.tobytes()) for doc, own in _by_document(docs[still_open], left)]
+            rows = []
+            for values, row in ((spans, lambda group, own: (group, own, b"")), (left, lambda group, own: (group, b"", own))):
+                at = homes[values["doc"]]
+                values["doc"] = at & 0xFFFFFFFF
+                rows += [row(group, own.tobytes()) for group, own in _by_group(at >> 32, values)]
         if rows:
-            yield _table(rows, "order key spans open", [pa.int64(), pa.int64(), pa.binary(), pa.binary()])
+            yield _table(rows, "group spans open", [pa.int64(), pa.binary(), pa.binary()])
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of the surroundings that are still to compare."""
-    for batch in batches:
-        rows = []
-        for order, key, text, found in zip(*(batch[c].to_pylist() for c in ("order", "key", "text", "found"))):
-            for part in found:
-                if part["order"] == order:
-                    rows += [(anchor, order, key, start, text[start:start + size])
-                             for anchor, start, size in np.frombuffer(part["open"], _OPEN).tolist()]
-        if rows:
-            yield _table(rows, "anchor order key start around", [pa.int64()] * 4 + [pa.binary()])
+def _surroundings(texts: pa.Table, found: pa.Table) -> pa.Table:
+    """The text of a group's surroundings that are still to compare."""
+    rows: list[tuple] = []
+    left = _joined(found["found"], "open", _OPEN)
+    if len(left):
+        numbers, orders, whole = _numbers(texts), texts["order"].to_pylist(), texts["text"].to_pylist()
+        at = dict(zip(numbers.tolist(), range(len(numbers))))  # of equal rows one will do
+        home = texts["group"][0].as_py() << 32
+        rows = [(anchor, orders[at[doc]], home + doc, start, whole[at[doc]][start:start + size])
+                for doc, anchor, start, size in left.tolist()]
+    return pa.Table.from_batches([_table(rows, "anchor order home start around", [pa.int64()] * 4 + [pa.binary()])])
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -432,19 +452,23 @@ def _earlier_spans(rows: list[tuple]) -> Iterator[tuple]:
         if len(of):
             new = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (starts[1:] != starts[:-1] + 1)])
             for row, first, last in zip(of[new].tolist(), starts[new].tolist(), starts[np.r_[new[1:], len(of)] - 1].tolist()):
-                _, order, key, at, _ = shard[row]
-                yield order, key, at + first, at + last + MATCH_BYTES
+                _, _, home, at, _ = shard[row]
+                yield home, at + first, at + last + MATCH_BYTES
 
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Surroundings ordered by anchor to spans; those of one anchor stay together."""
     def spans(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         if held and (found := list(_earlier_spans(held))):
-            yield _table(found, "order key start stop", [pa.int64()] * 4)
+            homes, starts, stops = np.array(found, np.int64).T
+            rows = []
+            for group, own in _by_group(homes >> 32, np.stack([homes & 0xFFFFFFFF, starts, stops], axis=1)):
+                rows.append((group, _joined_spans(*own.T).tobytes()))
+            yield _table(rows, "group spans", [pa.int64(), pa.binary()])
 
     last, held, size = None, [], 0
     for batch in batches:
-        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "order", "key", "start", "around"))):
+        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "order", "home", "start", "around"))):
             if row[0] != last and size >= SHARD_BYTES:
                 yield from spans(held)
                 held, size = [], 0
@@ -454,21 +478,19 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from spans(held)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge each document's spans and take them out of its text."""
+def _cut(texts: pa.Table, found: pa.Table) -> pa.Table:
+    """Merge the spans of a group's documents and take them out of the texts."""
+    spans = np.concatenate([_joined(found[name], "spans", _SPAN) for name in ("found", "late")])
+    spans = _joined_spans(spans["doc"], spans["start"], spans["stop"])
+    numbers, merged = _numbers(texts), spans[["start", "stop"]].tolist()
+    first, last = (np.searchsorted(spans["doc"], numbers, side).tolist() for side in ("left", "right"))
+    rows = []
+    for doc_id, text, a, b in zip(texts["id"].to_pylist(), texts["text"].to_pylist(), first, last):
+        edges = [0, *(x for span in merged[a:b] for x in span), len(text)]
+        rows.append((doc_id, len(text), [{"start": start, "stop": stop} for start, stop in merged[a:b]],
+                     b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))))
     span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
-    for batch in batches:
-        rows = []
-        for doc_id, order, text, found, late in zip(*(batch[c].to_pylist() for c in ("id", "order", "text", "found", "late"))):
-            spans = np.frombuffer(b"".join(part["spans"] for part in found or [] if part["order"] == order), _SPAN)
-            late = np.array([(s["start"], s["stop"]) for s in late or [] if s["order"] == order], np.int64).reshape(-1, 2)
-            starts, stops = np.r_[spans["start"], late[:, 0]], np.r_[spans["stop"], late[:, 1]]
-            merged = _joined_spans(starts, stops).tolist() if len(starts) else []
-            edges = [0, *(x for s in merged for x in s), len(text)]
-            rows.append((doc_id, len(text), [{"start": a, "stop": b} for a, b in merged],
-                         b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))))
-        if rows:
-            yield _table(rows, "id n_bytes removed kept", [pa.int64(), pa.int64(), pa.list_(span), pa.binary()])
+    return pa.Table.from_batches([_table(rows, "id n_bytes removed kept", [pa.int64(), pa.int64(), pa.list_(span), pa.binary()])])
 
 
 def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -481,26 +503,27 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     A null text counts as empty. A null id counts as larger than all others.
     Rows with equal ids never lose text to each other. Other columns are not
-    read; an empty table gives an empty result.
+    read; an empty table gives an empty result. Rows that repeat both an id and
+    its text are held in memory together.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary")
     doc_id = F.col(id_column).cast("long")
-    rows = docs.select(doc_id.alias("id"), F.coalesce(doc_id, F.lit(_LAST)).alias("order"),
-                       F.xxhash64(doc_id, text).alias("key"), text.alias("text"))
-    buckets = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
-    marked = (rows.select("key", "text").mapInArrow(_ship_anchors(buckets), _SHIPPED)
-              .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_compare_anchors, _MARKED)
-              .groupBy("key").agg(F.collect_list("marks").alias("marks")))
-    # All joins want the same columns of the texts by the same key, so Spark shuffles them once. Should
-    # two documents have the same key, their orders tell them apart.
-    found = (rows.join(marked, "key").select("id", "order", "key", "text", "marks").mapInArrow(_ship_digests(buckets), _DIGESTS)
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    buckets, groups = 1 + size // BUCKET_BYTES, 1 + size // GROUP_BYTES
+    key = F.xxhash64(doc_id, text)
+    rows = docs.select(F.pmod(key, F.lit(groups)).cast("long").alias("group"), doc_id.alias("id"),
+                       F.coalesce(doc_id, F.lit(_LAST)).alias("order"), key.alias("key"), text.alias("text"))
+    # All steps want the same columns of the texts by the same group, so Spark shuffles them once.
+    texts = lambda: rows.groupBy("group")
+    marked = (rows.select("group", "text").mapInArrow(_ship_anchors(buckets), _SHIPPED)
+              .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_compare_anchors, _MARKED))
+    found = (texts().cogroup(marked.groupBy("group")).applyInArrow(_ship_digests(buckets), _DIGESTS)
              .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_decide_digests, _COMPARED)
-             .groupBy("key").agg(F.collect_list(F.struct("order", "spans", "open")).alias("found")))
-    late = (rows.join(found, "key").select("id", "order", "key", "text", "found").mapInArrow(_surroundings, _AROUND)
+             .groupBy("group").agg(F.collect_list(F.struct("spans", "open")).alias("found")))
+    late = (texts().cogroup(found.groupBy("group")).applyInArrow(_surroundings, _AROUND)
             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_resolve, _SPANS)
-            .groupBy("key").agg(F.collect_list(F.struct("order", "start", "stop")).alias("late")))
-    return (rows.join(found, "key", "left").join(late, "key", "left").select("id", "order", "text", "found", "late")
-            .mapInArrow(_cut, "id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary")
+            .groupBy("group").agg(F.collect_list(F.struct("spans")).alias("late")))
+    return (texts().cogroup(found.join(late, "group", "left").groupBy("group")).applyInArrow(_cut, _CUT)
             .withColumnRenamed("id", id_column))
 
 

@@ -6,8 +6,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from geoincidents.llm import suffix_dedup
 from geoincidents.llm.exact_dedup import RadixTree, exact_copies
 from geoincidents.llm.license_scan import scan_licenses
 from geoincidents.llm.near_dedup import near_duplicates
@@ -120,6 +122,23 @@ def test_cut_repeated_passages(named, texts):
     assert any(runs for *_, runs in want.values())
 
 
+def test_cut_repeated_passages_in_many_groups(named, monkeypatch):
+    cut = lambda: sorted((r.doc_id, bytes(r.kept), r.removed) for r in cut_repeated_passages(named).collect())
+    whole = cut()
+    monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(suffix_dedup, "GROUP_BYTES", 30_000)
+    assert cut() == whole
+
+
+def test_shared_anchors_come_back_once_for_a_group():
+    draw = np.random.default_rng(2)
+    texts = [" ".join(draw.choice(WORDS, 200)).encode() for _ in range(100)]
+    batch = pa.RecordBatch.from_pydict({"group": [i % 2 for i in range(100)], "text": texts})
+    shipped = pa.Table.from_batches(suffix_dedup._ship_anchors(16)(iter([batch, batch]))).sort_by("bucket")
+    compared = pa.Table.from_batches(suffix_dedup._compare_anchors(iter(shipped.combine_chunks().to_batches())))
+    assert 0 < compared.num_rows <= 16 * 2
+
+
 def test_licenses(named, texts):
     got = {r.doc_id: r for r in scan_licenses(named).collect()}
     assert len(got) == len(texts)
